@@ -9,9 +9,13 @@ a fresh folder below the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+import datetime as dt
 
 from wxfact.operators import fact as fact_ops
-from wxfact.operators import reports, staging
+from wxfact.operators import latest, manifest, quality, reports, series, sketches, spatial, staging, stats
+from wxfact.operators.manifest import DEFAULT_DAYS, DEFAULT_END
 from wxfact.operators.partitioning import materialize
 from wxfact.sources.landing import Landing, load_landing
 
@@ -27,6 +31,15 @@ def staged_solar(landing: Landing) -> DataFrame:
     return staging.stage_solar(landing.solar_docs)
 
 
+def staged_observations_with_landing(landing: Landing) -> DataFrame:
+    return staging.stage_observations_with_landing(landing.obs_rows, landing.obs_files, landing.stations)
+
+
+def current_observations(landing: Landing) -> DataFrame:
+    """One row per location and hour, the latest landing winning."""
+    return latest.latest_observations(staged_observations_with_landing(landing))
+
+
 def fact_table(landing: Landing) -> DataFrame:
     """Fact rows, built from staged tables computed once each."""
     obs = materialize(staged_observations(landing))
@@ -132,3 +145,194 @@ def best_solar_day_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 def ghi_temperature_regression(spark: SparkSession, root: str) -> DataFrame:
     return reports.ghi_temperature_regression(_fact(spark, root))
+
+
+# --------------------------------------------------------------------------- manifests
+
+
+def daily_request_manifest(
+    spark: SparkSession, root: str, end: dt.date = DEFAULT_END, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """One observation download request per station and date of the window."""
+    return manifest.daily_request_manifest(load_landing(spark, root).stations, end, days)
+
+
+def range_request_manifest(
+    spark: SparkSession, root: str, end: dt.date = DEFAULT_END, days: int = DEFAULT_DAYS,
+    parameters: list[str] | None = None,
+) -> DataFrame:
+    """One solar download request per point for the window."""
+    return manifest.range_request_manifest(load_landing(spark, root).solar_points, end, days, parameters)
+
+
+# --------------------------------------------------------------------------- quality
+
+
+def check_files_present(
+    spark: SparkSession, root: str, end: dt.date = DEFAULT_END, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    landing = load_landing(spark, root)
+    return quality.check_files_present(landing.stations, landing.obs_files, end, days)
+
+
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_required_columns(load_landing(spark, root).obs_files)
+
+
+def check_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    landing = load_landing(spark, root)
+    return quality.check_timestamps(landing.obs_files, landing.obs_rows)
+
+
+def solar_document_findings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.solar_document_findings(load_landing(spark, root).solar_docs)
+
+
+def quality_findings(spark: SparkSession, root: str) -> DataFrame:
+    """All landing-area findings in one (source_file, check, detail) bag."""
+    landing = load_landing(spark, root)
+    return quality.quality_findings(landing.stations, landing.obs_files, landing.obs_rows, landing.solar_docs)
+
+
+def check_hourly_continuity(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_hourly_continuity(stage_observations(spark, root))
+
+
+def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_duplicate_keys(stage_observations(spark, root))
+
+
+def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged observation with the list of rules it breaks."""
+    return quality.quarantine_observations(stage_observations(spark, root))
+
+
+def dst_null_times(spark: SparkSession, root: str) -> DataFrame:
+    landing = load_landing(spark, root)
+    lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
+    return quality.dst_null_times(lines)
+
+
+def station_register_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    landing = load_landing(spark, root)
+    lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
+    return quality.station_register_mismatches(lines, landing.stations)
+
+
+def late_landings(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return quality.late_landings(load_landing(spark, root).obs_files, days)
+
+
+# --------------------------------------------------------------------------- current values and series
+
+
+def upsert_latest_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Current observation table: one row per location and hour, latest landing winning."""
+    return current_observations(load_landing(spark, root))
+
+
+def fill_hourly_gaps(spark: SparkSession, root: str, method: str = "none") -> DataFrame:
+    return series.fill_hourly_gaps(upsert_latest_observations(spark, root), method)
+
+
+def interpolate_temperature_gaps(spark: SparkSession, root: str, max_gap_hours: int = 6) -> DataFrame:
+    return series.interpolate_temperature_gaps(fill_hourly_gaps(spark, root, "none"), max_gap_hours)
+
+
+def high_wind_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return series.high_wind_episodes(upsert_latest_observations(spark, root))
+
+
+def rolling_30day_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    return series.rolling_temperature_anomaly(upsert_latest_observations(spark, root), 30)
+
+
+# --------------------------------------------------------------------------- statistics
+
+
+def station_month_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return stats.station_month_coverage(stage_observations(spark, root))
+
+
+def solar_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return stats.solar_completeness(stage_solar(spark, root))
+
+
+def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return stats.observation_revisions(staged_observations_with_landing(load_landing(spark, root)))
+
+
+def solar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return stats.solar_revisions(staging.stage_solar_with_fetch(load_landing(spark, root).solar_docs))
+
+
+def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return stats.station_daily_summary(upsert_latest_observations(spark, root))
+
+
+def hourly_temperature_climatology(spark: SparkSession, root: str) -> DataFrame:
+    return stats.hourly_temperature_climatology(upsert_latest_observations(spark, root))
+
+
+def station_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    return stats.station_temperature_anomaly(stage_observations(spark, root))
+
+
+def top_anomaly_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return stats.top_anomaly_stations(station_temperature_anomaly(spark, root), k)
+
+
+def temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return stats.temperature_outliers(upsert_latest_observations(spark, root))
+
+
+def daily_solar_energy_by_point(spark: SparkSession, root: str) -> DataFrame:
+    rows = staging.stage_solar_with_fetch(load_landing(spark, root).solar_docs)
+    return stats.daily_solar_energy(latest.latest_solar(rows, ["ghi_wm2", "dni_wm2", "dif_wm2"]))
+
+
+def model_temperature(landing: Landing) -> DataFrame:
+    """The solar feed's modelled 2 m temperature per point and hour, latest document winning."""
+    wide = staging.stage_solar_all_parameters_with_fetch(landing.solar_docs)
+    return latest.latest_solar(wide.where(F.col("t2m_c").isNotNull()), ["t2m_c"])
+
+
+def model_vs_station_temperature(spark: SparkSession, root: str) -> DataFrame:
+    landing = load_landing(spark, root)
+    return stats.model_vs_station_temperature(
+        model_temperature(landing), landing.solar_points, current_observations(landing)
+    )
+
+
+# --------------------------------------------------------------------------- locations
+
+
+def nearest_point_match(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
+    landing = load_landing(spark, root)
+    return spatial.nearest_point_match(staged_observations(landing), staged_solar(landing), degrees)
+
+
+def tolerant_weather_fact(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
+    landing = load_landing(spark, root)
+    obs = materialize(staged_observations(landing))
+    solar = materialize(staged_solar(landing))
+    return spatial.tolerant_fact(obs, solar, degrees)
+
+
+def station_proximity_clusters(spark: SparkSession, root: str, radius: float = 0.5) -> DataFrame:
+    return spatial.station_proximity_clusters(load_landing(spark, root).stations, radius)
+
+
+# --------------------------------------------------------------------------- approximate answers
+
+
+def approx_distinct_station_hours(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_hours(stage_observations(spark, root))
+
+
+def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_percentiles(upsert_latest_observations(spark, root))
+
+
+def approx_high_wind_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.high_wind_heavy_hitters(upsert_latest_observations(spark, root))

@@ -73,8 +73,8 @@ def join_observations_solar(obs: DataFrame, solar: DataFrame) -> DataFrame:
     return o.join(shuffled(s), KEY, "inner")
 
 
-def derive_fact_columns(joined: DataFrame, baseline: Column) -> DataFrame:
-    """Add anomaly, high-wind flag and solar score to joined rows."""
+def derive_fact_columns(joined: DataFrame, baseline: Column, extra: list[str] | None = None) -> DataFrame:
+    """Add anomaly, high-wind flag and solar score to joined rows (``extra`` columns follow)."""
     return joined.select(
         "timestamp_utc",
         "latitude",
@@ -87,6 +87,7 @@ def derive_fact_columns(joined: DataFrame, baseline: Column) -> DataFrame:
         (F.col("air_temp_c") - baseline).alias("temp_anomaly_c"),
         high_wind_flag().alias("wind_flag_high"),
         solar_score().alias("solar_score"),
+        *(extra or []),
     )
 
 
