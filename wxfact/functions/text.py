@@ -27,10 +27,10 @@ def strip_blanks(text: Column | str) -> Column:
 def casefold_trim(text: Column | str) -> Column:
     """Trimmed text in a case-insensitive form; accents are kept.
 
-    Upper- then lower-casing maps characters such as 'ß' to their full folded
-    form ('ss'), as Unicode case folding does.
+    Lower-casing handles almost every letter; the German sharp s, which Unicode
+    case folding expands to 'ss', is expanded explicitly.
     """
-    return F.lower(F.upper(strip_space(text)))
+    return F.replace(F.lower(strip_space(text)), F.lit("ß"), F.lit("ss"))
 
 
 def split_csv_line(line: Column | str) -> Column:
