@@ -17,6 +17,8 @@ from wxfact.operators import fact as fact_ops
 from wxfact.operators import latest, manifest, quality, reports, series, sketches, spatial, staging, stats
 from wxfact.operators.manifest import DEFAULT_DAYS, DEFAULT_END
 from wxfact.operators.partitioning import materialize
+from wxfact.plans import etl, export
+from wxfact.session import scratch_path
 from wxfact.sources.landing import Landing, load_landing
 
 
@@ -336,3 +338,45 @@ def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_high_wind_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return sketches.high_wind_heavy_hitters(upsert_latest_observations(spark, root))
+
+
+# --------------------------------------------------------------------------- jobs that write
+
+
+def run_weather_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole batch job; returns the written fact rows."""
+    return etl.run_weather_etl(load_landing(spark, root), out or scratch_path(spark, "etl"))
+
+
+def export_report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the five reports as CSV folders; return rows written per report."""
+    return export.export_report_csv(_fact(spark, root), out or scratch_path(spark, "reports"))
+
+
+def export_clean_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write clean CSV per source file and document; return rows written per output."""
+    landing = load_landing(spark, root)
+    return export.export_clean_csv(
+        staged_observations(landing), staged_solar(landing), out or scratch_path(spark, "clean")
+    )
+
+
+def reload_clean_csv(spark: SparkSession, root: str, out: str | None = None, solar_table: str | None = None) -> DataFrame:
+    """Export clean CSV, read it back with declared types and restage it.
+
+    The solar rows are written to the staged solar table (``solar_table``);
+    the observation rows are returned.
+    """
+    out = out or scratch_path(spark, "clean")
+    export_clean_csv(spark, root, out).collect()
+    obs, solar = export.read_clean_csv(spark, out)
+    solar.write.mode("overwrite").parquet(solar_table or f"{out.rstrip('/')}/staged_solar")
+    return obs
+
+
+def incremental_observation_load(
+    spark: SparkSession, root: str, after=None, until=None, table: str | None = None
+) -> DataFrame:
+    """Append the staged rows of files landed in (after, until]; no bounds loads everything."""
+    table = table or scratch_path(spark, "staged_observations_incremental")
+    return etl.incremental_observation_load(load_landing(spark, root), table, after, until)
