@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
+from wxfact.operators import arrivals
 from wxfact.operators import fact as fact_ops
 from wxfact.operators import latest, manifest, quality, reports, series, sketches, spatial, staging, stats
 from wxfact.operators.manifest import DEFAULT_DAYS, DEFAULT_END
@@ -380,3 +381,21 @@ def incremental_observation_load(
     """Append the staged rows of files landed in (after, until]; no bounds loads everything."""
     table = table or scratch_path(spark, "staged_observations_incremental")
     return etl.incremental_observation_load(load_landing(spark, root), table, after, until)
+
+
+# --------------------------------------------------------------------------- arrival rules (batch forms of the streams)
+
+
+def high_wind_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """First high-wind alert per station and hour, from the whole landing history."""
+    return arrivals.high_wind_alerts(staged_observations_with_landing(load_landing(spark, root)))
+
+
+def daily_station_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day statistics of rows that arrived within the lateness limit."""
+    return arrivals.daily_station_stats(staged_observations_with_landing(load_landing(spark, root)))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and month, rows that arrived after the lateness limit."""
+    return arrivals.late_arrivals(staged_observations_with_landing(load_landing(spark, root)))

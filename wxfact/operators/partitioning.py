@@ -13,6 +13,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     leave most cores idle; hashing on the file or document id spreads whole
     files evenly and pre-partitions the following join on that id.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
