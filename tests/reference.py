@@ -1,0 +1,52 @@
+"""Helpers to compare a Spark result with reference SQL run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+import pandas as pd
+
+from wxfact.sources.landing import TABLES, table_path
+
+
+def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
+    return con
+
+
+def _cell(v, places: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, places) + 0.0
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
+    if hasattr(v, "item"):
+        return _cell(v.item(), places)
+    if isinstance(v, (list, tuple)):
+        return tuple(_cell(x, places) for x in v)
+    return v
+
+
+def rows_of(df: pd.DataFrame, places: int = 6) -> Counter:
+    df = df.astype(object).where(pd.notna(df), None)
+    return Counter(tuple(_cell(v, places) for v in row) for row in df.itertuples(index=False, name=None))
+
+
+def spark_rows(sdf, places: int = 6) -> Counter:
+    out = Counter()
+    for r in sdf.collect():
+        out[tuple(_cell(v, places) for v in r)] += 1
+    return out

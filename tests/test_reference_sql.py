@@ -1,0 +1,31 @@
+"""Spark jobs agree with the reference SQL, run by DuckDB over the same landing tables."""
+
+import os
+
+import pytest
+
+from tests.reference import duckdb_over, rows_of, spark_rows
+from wxfact import jobs
+from wxfact.operators.sql import REFERENCE_SQL
+
+
+@pytest.fixture(scope="module")
+def root(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def con(root):
+    return duckdb_over(root)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, con, root, name):
+    expected = rows_of(con.execute(REFERENCE_SQL[name]).fetchdf())
+    got = spark_rows(getattr(jobs, name)(spark, root))
+    missing = expected - got
+    extra = got - expected
+    assert not missing and not extra, (
+        f"{name}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
+    )
