@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
+from wxfact.models import climate, forecast, imputation, nowcast
 from wxfact.operators import arrivals
 from wxfact.operators import fact as fact_ops
 from wxfact.operators import latest, manifest, quality, reports, series, sketches, spatial, staging, stats
@@ -399,3 +400,35 @@ def daily_station_stats(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per station and month, rows that arrived after the lateness limit."""
     return arrivals.late_arrivals(staged_observations_with_landing(load_landing(spark, root)))
+
+
+# --------------------------------------------------------------------------- models
+
+
+def station_climate_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Stations grouped into climate regimes by their mean daily temperature and wind cycles."""
+    return climate.station_climate_clusters(upsert_latest_observations(spark, root), k)
+
+
+def high_wind_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each station reaches 50 km/h in the next hour, scored on every station hour."""
+    return nowcast.high_wind_nowcast(upsert_latest_observations(spark, root))
+
+
+def latest_solar_wide(landing: Landing) -> DataFrame:
+    """All five solar parameters per point and hour from the latest document."""
+    wide = staging.stage_solar_all_parameters_with_fetch(landing.solar_docs)
+    return latest.latest_solar(wide, ["ghi_wm2", "dni_wm2", "dif_wm2", "t2m_c", "ws10m_ms"])
+
+
+def ghi_imputation_model(spark: SparkSession, root: str) -> DataFrame:
+    """Staged solar hours with missing GHI filled by a trained model."""
+    landing = load_landing(spark, root)
+    return imputation.impute_ghi(latest_solar_wide(landing), landing.solar_points)
+
+
+def solar_score_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day mean solar score per location from past fact days and modelled temperature."""
+    landing = load_landing(spark, root)
+    wide = staging.stage_solar_all_parameters(landing.solar_docs)
+    return forecast.solar_score_forecast(fact_table(landing), wide)
