@@ -39,14 +39,25 @@ def staged_observations_with_landing(landing: Landing) -> DataFrame:
     return staging.stage_observations_with_landing(landing.obs_rows, landing.obs_files, landing.stations)
 
 
+def staged_for_analysis(landing: Landing, with_landing: bool = False) -> DataFrame:
+    """Staged observations computed once into the shared checkpoint folder.
+
+    Jobs that filter on the staged key columns read this instead of the lazy
+    staging plan: Catalyst would otherwise push those filters below the
+    projection and evaluate the time-zone conversion twice per row.
+    """
+    staged = staged_observations_with_landing(landing)
+    return materialize(staged if with_landing else staged.select(*staging.OBS_COLUMNS))
+
+
 def current_observations(landing: Landing) -> DataFrame:
     """One row per location and hour, the latest landing winning."""
-    return latest.latest_observations(staged_observations_with_landing(landing))
+    return latest.latest_observations(staged_for_analysis(landing, with_landing=True))
 
 
 def fact_table(landing: Landing) -> DataFrame:
     """Fact rows, built from staged tables computed once each."""
-    obs = materialize(staged_observations(landing))
+    obs = staged_for_analysis(landing)
     solar = materialize(staged_solar(landing))
     return fact_ops.build_fact(obs, solar)
 
@@ -199,11 +210,11 @@ def quality_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_hourly_continuity(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_hourly_continuity(stage_observations(spark, root))
+    return quality.check_hourly_continuity(staged_for_analysis(load_landing(spark, root)))
 
 
 def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_duplicate_keys(stage_observations(spark, root))
+    return quality.check_duplicate_keys(staged_for_analysis(load_landing(spark, root)))
 
 
 def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +266,7 @@ def rolling_30day_temperature_anomaly(spark: SparkSession, root: str) -> DataFra
 
 
 def station_month_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return stats.station_month_coverage(stage_observations(spark, root))
+    return stats.station_month_coverage(staged_for_analysis(load_landing(spark, root)))
 
 
 def solar_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +274,7 @@ def solar_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return stats.observation_revisions(staged_observations_with_landing(load_landing(spark, root)))
+    return stats.observation_revisions(staged_for_analysis(load_landing(spark, root), with_landing=True))
 
 
 def solar_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +290,7 @@ def hourly_temperature_climatology(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
-    return stats.station_temperature_anomaly(stage_observations(spark, root))
+    return stats.station_temperature_anomaly(staged_for_analysis(load_landing(spark, root)))
 
 
 def top_anomaly_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -313,12 +324,12 @@ def model_vs_station_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_point_match(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
     landing = load_landing(spark, root)
-    return spatial.nearest_point_match(staged_observations(landing), staged_solar(landing), degrees)
+    return spatial.nearest_point_match(staged_for_analysis(landing), staged_solar(landing), degrees)
 
 
 def tolerant_weather_fact(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
     landing = load_landing(spark, root)
-    obs = materialize(staged_observations(landing))
+    obs = staged_for_analysis(landing)
     solar = materialize(staged_solar(landing))
     return spatial.tolerant_fact(obs, solar, degrees)
 
@@ -331,7 +342,7 @@ def station_proximity_clusters(spark: SparkSession, root: str, radius: float = 0
 
 
 def approx_distinct_station_hours(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_distinct_hours(stage_observations(spark, root))
+    return sketches.approx_distinct_hours(staged_for_analysis(load_landing(spark, root)))
 
 
 def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -389,17 +400,17 @@ def incremental_observation_load(
 
 def high_wind_alerts(spark: SparkSession, root: str) -> DataFrame:
     """First high-wind alert per station and hour, from the whole landing history."""
-    return arrivals.high_wind_alerts(staged_observations_with_landing(load_landing(spark, root)))
+    return arrivals.high_wind_alerts(staged_for_analysis(load_landing(spark, root), with_landing=True))
 
 
 def daily_station_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day statistics of rows that arrived within the lateness limit."""
-    return arrivals.daily_station_stats(staged_observations_with_landing(load_landing(spark, root)))
+    return arrivals.daily_station_stats(staged_for_analysis(load_landing(spark, root), with_landing=True))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per station and month, rows that arrived after the lateness limit."""
-    return arrivals.late_arrivals(staged_observations_with_landing(load_landing(spark, root)))
+    return arrivals.late_arrivals(staged_for_analysis(load_landing(spark, root), with_landing=True))
 
 
 # --------------------------------------------------------------------------- models

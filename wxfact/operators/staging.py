@@ -142,14 +142,18 @@ def _aligned(parameters: list[str]) -> Column:
 
 
 def _stage_solar(solar_docs: DataFrame, parameters: list[str], carry: tuple = ()) -> DataFrame:
-    docs = parse_solar_documents(solar_docs).where(valid_document())
+    # Validity is folded into the explode (an invalid document explodes to nothing)
+    # rather than written as a filter: Catalyst would push such a filter below the
+    # projection and parse every body twice.
+    docs = parse_solar_documents(solar_docs)
+    series = F.when(valid_document(), _aligned(parameters))
     hours = docs.select(
         F.col("point_id").cast("long").alias("point_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
         _coordinate(1).alias("latitude"),
         _coordinate(0).alias("longitude"),
         *carry,
-        F.explode(_aligned(parameters)).alias("hour_key", "v"),
+        F.explode(series).alias("hour_key", "v"),
     )
     values = [
         _measure(F.col("v").getField(f"p{i}")).alias(PARAMETER_COLUMNS[name])
