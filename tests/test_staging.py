@@ -61,3 +61,10 @@ def test_stage_solar_all_parameters(spark):
     assert (200, "2024060107") in keys  # hour only in T2M
     row = wide.where((F.col("doc_id") == 200) & (F.col("hour_key") == "2024060104")).collect()[0]
     assert (row.t2m_c, row.ws10m_ms) == (19.0, 3.5)
+
+
+def test_fixed_zone_override(spark):
+    stations, files, rows, _ = frames(spark)
+    staged = staging.stage_observations(rows, files, stations, zone="-05:00")
+    first = staged.where((F.col("file_id") == 100) & (F.col("air_temp_c") == 20.0)).first()
+    assert first.timestamp_utc == june1(5)  # 00:00 standard time is 05:00 UTC

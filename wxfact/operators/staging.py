@@ -44,16 +44,20 @@ def observation_lines(obs_rows: DataFrame, obs_files: DataFrame, stations: DataF
     return spread(obs_rows, "file_id").join(files, "file_id", "left").join(zones, "station_id", "left")
 
 
-def type_observation_lines(lines: DataFrame) -> DataFrame:
+def type_observation_lines(lines: DataFrame, zone: str | None = None) -> DataFrame:
     """Typed staged columns from raw observation lines (see ``observation_lines``).
 
-    Extra columns on ``lines`` (such as ``landed_at``) are kept after the staged ones.
+    Local times are read in each station's ``tz_name``, or in ``zone`` for all
+    rows when given (an IANA name or a fixed offset such as ``-05:00``, which
+    reads the times as true standard time). ``landed_at`` is kept after the
+    staged columns.
     """
     wall = parse_wall_clock("date_time_lst")
+    zone_col = F.lit(zone) if zone is not None else F.col("tz_name")
     staged = [
         F.col("station_id").cast("long").alias("station_id"),
         F.col("file_id").cast("long").alias("file_id"),
-        local_to_utc(wall, F.col("tz_name")).alias("timestamp_utc"),
+        local_to_utc(wall, zone_col).alias("timestamp_utc"),
         parse_decimal("latitude_y").alias("latitude"),
         parse_decimal("longitude_x").alias("longitude"),
         parse_decimal("temp_c").alias("air_temp_c"),
@@ -62,7 +66,9 @@ def type_observation_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*staged, "landed_at")
 
 
-def stage_observations(obs_rows: DataFrame, obs_files: DataFrame, stations: DataFrame) -> DataFrame:
+def stage_observations(
+    obs_rows: DataFrame, obs_files: DataFrame, stations: DataFrame, zone: str | None = None
+) -> DataFrame:
     """One typed row per landed observation line, a bag: repeats and nulls are kept.
 
     ``timestamp_utc`` is the line's local standard time read in the station's
@@ -71,7 +77,7 @@ def stage_observations(obs_rows: DataFrame, obs_files: DataFrame, stations: Data
     empty, absent from the file's header, non-numeric or NaN.
     """
     lines = observation_lines(obs_rows, obs_files, stations)
-    return type_observation_lines(lines).select(*OBS_COLUMNS)
+    return type_observation_lines(lines, zone).select(*OBS_COLUMNS)
 
 
 def stage_observations_with_landing(
