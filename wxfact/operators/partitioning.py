@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a computed lookup table that may be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -40,3 +44,15 @@ def materialize(df: DataFrame) -> DataFrame:
     the loss of an executor (unlike a local checkpoint or a cache).
     """
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialize a lookup table, count it, and mark it for broadcast only if it is small.
+
+    Used for per-key aggregates (one row per station or location) joined back
+    to the rows they summarise. A broadcast join keeps a hot key's rows where
+    they are instead of shuffling them all into one partition; above the limit
+    the join stays a shuffle join, where adaptive execution splits skewed keys.
+    """
+    table = materialize(df)
+    return F.broadcast(table) if table.count() <= max_rows else table
