@@ -76,3 +76,29 @@ def test_outliers_and_top_stations(spark):
     )
     top = [tuple(r) for r in stats.top_anomaly_stations(anomalies).collect()]
     assert top == [(1, 5, 4.0, 4.0, h(1)), (2, 6, 4.0, 4.0, h(0))]
+
+
+def test_proximity_clusters_follow_chains(spark):
+    from wxfact.operators.spatial import station_proximity_clusters
+
+    # A chain of 12 stations 0.4 degrees apart, a far pair, and a loner.
+    rows = [(100 + i, 45.0, -80.0 + 0.4 * i) for i in range(12)]
+    rows += [(7, 60.0, -120.0), (3, 60.0, -120.3), (50, 10.0, 10.0)]
+    stations = spark.createDataFrame(rows, "station_id long, latitude double, longitude double")
+    got = {r.station_id: (r.cluster_id, r.cluster_size) for r in station_proximity_clusters(stations).collect()}
+    assert all(got[100 + i] == (100, 12) for i in range(12))
+    assert got[7] == (3, 2) and got[3] == (3, 2)
+    assert got[50] == (50, 1)
+    # Brute force over all pairs agrees on the number of components.
+    import itertools
+    parent = {s: s for s, _, _ in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for (s1, a1, o1), (s2, a2, o2) in itertools.combinations(rows, 2):
+        if ((a1 - a2) ** 2 + (o1 - o2) ** 2) ** 0.5 <= 0.5:
+            parent[find(s1)] = find(s2)
+    assert len({find(s) for s in parent}) == len({c for c, _ in got.values()})

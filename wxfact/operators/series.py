@@ -144,3 +144,8 @@ def rolling_temperature_anomaly(current: DataFrame, days: int = 30) -> DataFrame
         (F.col("air_temp_c") - F.col("rolling_mean")).alias("anomaly"),
         "n_window",
     )
+
+
+def sort_by_time(df: DataFrame) -> DataFrame:
+    """Rows in ascending UTC time, rows without a time last (a total sort; use it for final output only)."""
+    return df.orderBy(F.col("timestamp_utc").asc_nulls_last())

@@ -122,15 +122,16 @@ def tolerant_fact(obs: DataFrame, solar: DataFrame, degrees: float = 0.05) -> Da
     return derive_fact_columns(joined, baseline_value(obs), extra=["solar_latitude", "solar_longitude"])
 
 
-def station_proximity_clusters(stations: DataFrame, radius: float = 0.5, max_rounds: int = 100) -> DataFrame:
+def station_proximity_clusters(stations: DataFrame, radius: float = 0.5) -> DataFrame:
     """Connected components of stations linked when at most ``radius`` degrees apart.
 
     Links come from the grid join. Components are found by label propagation:
-    every station starts with its own id, and each round takes the smallest
-    label among itself and its linked stations, until no label changes. Each
-    round's labels are checkpointed to the shared folder, so the plan stays
-    short and a lost executor only repeats one round. ``cluster_id`` is the
-    smallest station id of the component.
+    every station starts with its own id as label; each round it takes the
+    smallest label among itself and its linked stations, then the label of its
+    label (pointer jumping, which roughly halves long chains per round). Rounds
+    repeat until no label changes. Each round's labels are checkpointed to the
+    shared folder, so the plan stays short and a lost executor only repeats one
+    round. ``cluster_id`` is the smallest station id of the component.
     """
     nodes = stations.select(
         F.col("station_id").cast("long").alias("station_id"), "latitude", "longitude"
@@ -141,13 +142,17 @@ def station_proximity_clusters(stations: DataFrame, radius: float = 0.5, max_rou
         pairs_within(a, b, radius).where(F.col("src") != F.col("dst")).select("src", "dst")
     )
     labels = materialize(nodes.select("station_id", F.col("station_id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("station_id", "dst"), "dst").select(
             F.col("src").alias("station_id"), "label"
         )
-        updated = materialize(
-            labels.unionByName(offers).groupBy("station_id").agg(F.min("label").alias("label"))
-        )
+        spread_min = labels.unionByName(offers).groupBy("station_id").agg(F.min("label").alias("label"))
+        jumped = spread_min.join(
+            spread_min.select(F.col("station_id").alias("label"), F.col("label").alias("label_of_label")),
+            "label",
+            "left",
+        ).select("station_id", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+        updated = materialize(jumped)
         changed = updated.join(labels.withColumnRenamed("label", "old"), "station_id").where(
             F.col("label") != F.col("old")
         )
