@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.reference import duckdb_over, rows_of, spark_rows
+from tests.reference import duckdb_over, rows_of, spark_rows, unmatched
 from wxfact import jobs
 from wxfact.operators.sql import REFERENCE_SQL
 
@@ -23,9 +23,7 @@ def con(root):
 def test_matches_reference_sql(spark, con, root, name):
     expected = rows_of(con.execute(REFERENCE_SQL[name]).fetchdf())
     got = spark_rows(getattr(jobs, name)(spark, root))
-    missing = expected - got
-    extra = got - expected
+    missing, extra = unmatched(expected, got)
     assert not missing and not extra, (
-        f"{name}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
+        f"{name}: {len(missing)} rows missing, {len(extra)} extra; e.g. missing {missing[:2]} extra {extra[:2]}"
     )

@@ -187,6 +187,168 @@ FROM (
 ) UNPIVOT (valid_hours FOR parameter IN (g AS 'ghi_wm2', d AS 'dni_wm2', f AS 'dif_wm2'))
 """
 
+STAGED_OBSERVATIONS_WITH_LANDING = """
+SELECT o.*, timezone('UTC', f.landed_at) AS landed_at
+FROM staged_observations o JOIN obs_files f ON f.file_id = o.file_id
+"""
+STAGED_SOLAR_WITH_FETCH = """
+SELECT s.*, timezone('UTC', d.fetched_at) AS fetched_at
+FROM staged_solar s JOIN solar_docs d ON d.doc_id = s.doc_id
+"""
+
+LOCATION_TEMPERATURE_CORRELATION = """
+SELECT latitude, longitude,
+       count(*) FILTER (WHERE air_temp_c IS NOT NULL AND ghi_wm2 IS NOT NULL)::BIGINT AS n,
+       CASE WHEN count(*) FILTER (WHERE air_temp_c IS NOT NULL AND ghi_wm2 IS NOT NULL) >= 2
+             AND regr_sxx(ghi_wm2, air_temp_c) > 0 AND regr_syy(ghi_wm2, air_temp_c) > 0
+            THEN regr_sxy(ghi_wm2, air_temp_c) / sqrt(regr_sxx(ghi_wm2, air_temp_c) * regr_syy(ghi_wm2, air_temp_c))
+       END AS correlation
+FROM weather_fact GROUP BY 1, 2
+"""
+WINDIEST_HOUR_BY_LOCATION = """
+SELECT latitude, longitude, hour_of_day, events FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY events DESC, hour_of_day) AS rn
+    FROM (SELECT latitude, longitude, strftime(timestamp_utc, '%H') AS hour_of_day, sum(wind_flag_high)::BIGINT AS events
+          FROM weather_fact GROUP BY 1, 2, 3)
+) WHERE rn = 1
+"""
+BEST_SOLAR_DAY_BY_LOCATION = """
+SELECT latitude, longitude, day, avg_solar_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY avg_solar_score DESC NULLS LAST, day) AS rn
+    FROM (SELECT latitude, longitude, CAST(timestamp_utc AS DATE) AS day, avg(solar_score) AS avg_solar_score
+          FROM weather_fact GROUP BY 1, 2, 3)
+) WHERE rn = 1
+"""
+GHI_TEMPERATURE_REGRESSION = """
+SELECT latitude, longitude, count(*)::BIGINT AS n,
+       regr_sxy(ghi_wm2, air_temp_c) / regr_sxx(ghi_wm2, air_temp_c) AS slope,
+       avg(ghi_wm2) - regr_sxy(ghi_wm2, air_temp_c) / regr_sxx(ghi_wm2, air_temp_c) * avg(air_temp_c) AS intercept,
+       CASE WHEN regr_syy(ghi_wm2, air_temp_c) > 0
+            THEN regr_sxy(ghi_wm2, air_temp_c) * regr_sxy(ghi_wm2, air_temp_c)
+                 / (regr_sxx(ghi_wm2, air_temp_c) * regr_syy(ghi_wm2, air_temp_c)) END AS r2
+FROM weather_fact WHERE air_temp_c IS NOT NULL AND ghi_wm2 IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 2 AND regr_sxx(ghi_wm2, air_temp_c) > 0
+"""
+OBSERVATION_REVISIONS = """
+SELECT station_id, timestamp_utc, count(DISTINCT file_id)::BIGINT AS files,
+       min(air_temp_c) AS temp_min, max(air_temp_c) AS temp_max,
+       min(wind_speed_kmh) AS wind_min, max(wind_speed_kmh) AS wind_max,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM staged_with_landing WHERE station_id IS NOT NULL AND timestamp_utc IS NOT NULL
+GROUP BY 1, 2
+HAVING count(DISTINCT air_temp_c) > 1 OR count(DISTINCT wind_speed_kmh) > 1
+"""
+SOLAR_REVISIONS = """
+SELECT point_id, timestamp_utc, count(DISTINCT doc_id)::BIGINT AS docs,
+       min(ghi_wm2) AS ghi_min, max(ghi_wm2) AS ghi_max, min(dni_wm2) AS dni_min, max(dni_wm2) AS dni_max,
+       max(fetched_at) AS last_fetched
+FROM solar_with_fetch WHERE timestamp_utc IS NOT NULL
+GROUP BY 1, 2
+HAVING count(DISTINCT ghi_wm2) > 1 OR count(DISTINCT dni_wm2) > 1
+"""
+DAILY_SOLAR_ENERGY_BY_POINT = """
+SELECT point_id, CAST(timestamp_utc AS DATE) AS day, count(*)::BIGINT AS hours,
+       sum(ghi_wm2) / 1000 AS ghi_kwh_m2, sum(dni_wm2) / 1000 AS dni_kwh_m2, sum(dif_wm2) / 1000 AS dif_kwh_m2
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY point_id, timestamp_utc ORDER BY fetched_at DESC, doc_id DESC) AS rn
+    FROM solar_with_fetch WHERE timestamp_utc IS NOT NULL
+) WHERE rn = 1 GROUP BY 1, 2
+"""
+TOP_ANOMALY_STATIONS = """
+SELECT row_number() OVER (ORDER BY max_abs_anomaly DESC, station_id)::INTEGER AS rank,
+       station_id, max_abs_anomaly, signed_anomaly, at_utc
+FROM (
+    SELECT station_id, abs(anomaly) AS max_abs_anomaly, anomaly AS signed_anomaly, timestamp_utc AS at_utc,
+           row_number() OVER (PARTITION BY station_id ORDER BY abs(anomaly) DESC, anomaly DESC, timestamp_utc) AS rn
+    FROM (""" + STATION_TEMPERATURE_ANOMALY + """)
+) WHERE rn = 1
+ORDER BY rank LIMIT 10
+"""
+HIGH_WIND_EPISODES = """
+SELECT station_id, min(timestamp_utc) AS start_utc, max(timestamp_utc) AS end_utc, count(*)::BIGINT AS hours,
+       max(peak) AS peak_wind
+FROM (
+    SELECT *, epoch_us(timestamp_utc) - 3600000000 * row_number() OVER (PARTITION BY station_id ORDER BY timestamp_utc) AS island
+    FROM (SELECT station_id, timestamp_utc, max(wind_speed_kmh) AS peak FROM current_observations
+          WHERE wind_speed_kmh >= 50 GROUP BY 1, 2)
+) GROUP BY station_id, island
+"""
+ROLLING_30DAY_TEMPERATURE_ANOMALY = """
+SELECT station_id, latitude, longitude, timestamp_utc, air_temp_c, rolling_mean,
+       air_temp_c - rolling_mean AS anomaly, n_window
+FROM (
+    SELECT *,
+           avg(air_temp_c) OVER w AS rolling_mean,
+           count(air_temp_c) OVER w AS n_window
+    FROM current_observations
+    WHERE air_temp_c IS NOT NULL AND station_id IS NOT NULL
+    WINDOW w AS (PARTITION BY station_id ORDER BY epoch_us(timestamp_utc)
+                 RANGE BETWEEN 2591999999999 PRECEDING AND CURRENT ROW)
+)
+"""
+TEMPERATURE_OUTLIERS = """
+SELECT station_id, timestamp_utc, latitude, longitude, air_temp_c, median, mad, (air_temp_c - median) / mad AS robust_z
+FROM (
+    SELECT *, quantile_cont(dev, 0.5) OVER (PARTITION BY station_id, month) AS mad
+    FROM (
+        SELECT *, abs(air_temp_c - median) AS dev
+        FROM (
+            SELECT *, strftime(timestamp_utc, '%Y-%m') AS month,
+                   quantile_cont(air_temp_c, 0.5) OVER (PARTITION BY station_id, strftime(timestamp_utc, '%Y-%m')) AS median
+            FROM current_observations WHERE air_temp_c IS NOT NULL
+        )
+    )
+) WHERE mad > 0 AND dev > 5 * mad
+"""
+CHECK_FILES_PRESENT = """
+SELECT r.file_name AS source_file, r.station_id, r.request_date, 'file_present' AS "check",
+       CASE WHEN l.has_data IS NULL THEN 'missing' ELSE 'empty' END AS detail
+FROM (""" + DAILY_REQUEST_MANIFEST + """) r
+LEFT JOIN (SELECT file_name, bool_or(byte_size > 0) AS has_data FROM obs_files GROUP BY 1) l USING (file_name)
+WHERE NOT coalesce(l.has_data, false)
+"""
+QUARANTINE_OBSERVATIONS = """
+SELECT *, list_filter([
+    CASE WHEN timestamp_utc IS NULL THEN 'null_time' END,
+    CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'null_location' END,
+    CASE WHEN air_temp_c IS NULL AND wind_speed_kmh IS NULL THEN 'no_measure' END
+  ], lambda x: x IS NOT NULL) AS reasons
+FROM staged_observations
+"""
+NEAREST_POINT_MATCH = """
+SELECT obs_latitude, obs_longitude, solar_latitude, solar_longitude, distance_deg FROM (
+    SELECT o.latitude AS obs_latitude, o.longitude AS obs_longitude, s.latitude AS solar_latitude,
+           s.longitude AS solar_longitude,
+           sqrt((o.latitude - s.latitude) * (o.latitude - s.latitude)
+                + (o.longitude - s.longitude) * (o.longitude - s.longitude)) AS distance_deg,
+           row_number() OVER (PARTITION BY o.latitude, o.longitude
+                              ORDER BY sqrt((o.latitude - s.latitude) * (o.latitude - s.latitude)
+                                            + (o.longitude - s.longitude) * (o.longitude - s.longitude)),
+                                       s.latitude, s.longitude) AS rn
+    FROM (SELECT DISTINCT latitude, longitude FROM staged_observations WHERE latitude IS NOT NULL AND longitude IS NOT NULL) o
+    JOIN (SELECT DISTINCT latitude, longitude FROM staged_solar WHERE latitude IS NOT NULL AND longitude IS NOT NULL) s
+      ON sqrt((o.latitude - s.latitude) * (o.latitude - s.latitude)
+              + (o.longitude - s.longitude) * (o.longitude - s.longitude)) <= 0.05
+) WHERE rn = 1
+"""
+
+
+def over_staged_with_landing(body: str) -> str:
+    return _with(
+        body,
+        ("staged_observations", STAGED_OBSERVATIONS),
+        ("staged_with_landing", STAGED_OBSERVATIONS_WITH_LANDING),
+    )
+
+
+def over_solar_with_fetch(body: str) -> str:
+    return _with(body, ("staged_solar", STAGED_SOLAR), ("solar_with_fetch", STAGED_SOLAR_WITH_FETCH))
+
+
+def over_staged_both(body: str) -> str:
+    return _with(body, ("staged_observations", STAGED_OBSERVATIONS), ("staged_solar", STAGED_SOLAR))
+
+
 REFERENCE_SQL = {
     "stage_observations": STAGED_OBSERVATIONS,
     "stage_solar": STAGED_SOLAR,
@@ -214,4 +376,18 @@ REFERENCE_SQL = {
     "hourly_temperature_climatology": over_current(HOURLY_TEMPERATURE_CLIMATOLOGY),
     "station_temperature_anomaly": over_staged_observations(STATION_TEMPERATURE_ANOMALY),
     "solar_completeness": over_staged_solar(SOLAR_COMPLETENESS),
+    "location_temperature_correlation": over_fact(LOCATION_TEMPERATURE_CORRELATION),
+    "windiest_hour_by_location": over_fact(WINDIEST_HOUR_BY_LOCATION),
+    "best_solar_day_by_location": over_fact(BEST_SOLAR_DAY_BY_LOCATION),
+    "ghi_temperature_regression": over_fact(GHI_TEMPERATURE_REGRESSION),
+    "observation_revisions": over_staged_with_landing(OBSERVATION_REVISIONS),
+    "solar_revisions": over_solar_with_fetch(SOLAR_REVISIONS),
+    "daily_solar_energy_by_point": over_solar_with_fetch(DAILY_SOLAR_ENERGY_BY_POINT),
+    "top_anomaly_stations": over_staged_observations(TOP_ANOMALY_STATIONS),
+    "high_wind_episodes": over_current(HIGH_WIND_EPISODES),
+    "rolling_30day_temperature_anomaly": over_current(ROLLING_30DAY_TEMPERATURE_ANOMALY),
+    "temperature_outliers": over_current(TEMPERATURE_OUTLIERS),
+    "check_files_present": CHECK_FILES_PRESENT,
+    "quarantine_observations": over_staged_observations(QUARANTINE_OBSERVATIONS),
+    "nearest_point_match": over_staged_both(NEAREST_POINT_MATCH),
 }
