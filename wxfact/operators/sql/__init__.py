@@ -19,6 +19,9 @@ def _read(name: str) -> str:
 STAGED_OBSERVATIONS = _read("staged_observations.sql")
 STAGED_SOLAR = _read("staged_solar.sql")
 WEATHER_FACT = _read("weather_fact.sql")
+STAGED_SOLAR_WIDE = _read("staged_solar_wide.sql")
+DST_NULL_TIMES = _read("dst_null_times.sql")
+HEADER_FIELDS = _read("header_checks.sql")
 
 # Current observations: per location and hour, the row of the latest landing, then the
 # largest file id, then the largest temperature and wind (nulls lowest).
@@ -333,6 +336,69 @@ SELECT obs_latitude, obs_longitude, solar_latitude, solar_longitude, distance_de
 """
 
 
+CHECK_REQUIRED_COLUMNS = """
+SELECT file_id, file_name AS source_file, missing FROM (
+    SELECT file_id, file_name,
+           list_filter(['Date/Time (LST)', 'Longitude (x)', 'Latitude (y)', 'Temp (°C)', 'Wind Spd (km/h)'],
+                       lambda c: NOT list_contains(fields, c)) AS missing
+    FROM header_fields
+) WHERE len(missing) > 0
+"""
+CHECK_TIMESTAMPS = r"""
+SELECT h.file_id, h.file_name AS source_file,
+       CASE WHEN list_contains(h.fields, 'Date/Time (LST)') THEN 'unparseable_time' ELSE 'no_time_column' END AS "check",
+       coalesce(c.n, 0)::BIGINT AS rows,
+       CASE WHEN list_contains(h.fields, 'Date/Time (LST)') THEN coalesce(c.bad, 0)::BIGINT END AS bad_rows
+FROM header_fields h
+LEFT JOIN (
+    SELECT file_id, count(*) AS n,
+           count(*) FILTER (WHERE NOT coalesce(regexp_full_match(t, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?')
+                                  AND try_strptime(replace(t, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) IS NOT NULL,
+                                  false)) AS bad
+    FROM (SELECT file_id, trim(date_time_lst, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t FROM obs_rows)
+    GROUP BY 1
+) c ON c.file_id = h.file_id
+WHERE NOT list_contains(h.fields, 'Date/Time (LST)') OR coalesce(c.bad, 0) > 0
+"""
+FILL_HOURLY_GAPS = """
+SELECT g.latitude, g.longitude, g.timestamp_utc, c.air_temp_c, c.wind_speed_kmh, c.timestamp_utc IS NULL AS is_filled
+FROM (
+    SELECT latitude, longitude, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS timestamp_utc
+    FROM (SELECT latitude, longitude, min(timestamp_utc) AS lo, max(timestamp_utc) AS hi
+          FROM current_observations GROUP BY 1, 2)
+) g
+LEFT JOIN current_observations c USING (latitude, longitude, timestamp_utc)
+"""
+TOLERANT_WEATHER_FACT = """
+SELECT o.timestamp_utc, o.latitude, o.longitude, o.air_temp_c, o.wind_speed_kmh,
+       s.ghi_wm2, s.dni_wm2, s.dif_wm2,
+       o.air_temp_c - (SELECT avg(air_temp_c) FROM staged_observations) AS temp_anomaly_c,
+       (CASE WHEN o.wind_speed_kmh >= 50 THEN 1 ELSE 0 END)::INTEGER AS wind_flag_high,
+       (s.ghi_wm2 + s.dni_wm2) / 2 AS solar_score,
+       m.solar_latitude, m.solar_longitude
+FROM staged_observations o
+JOIN (""" + NEAREST_POINT_MATCH + """) m ON m.obs_latitude = o.latitude AND m.obs_longitude = o.longitude
+JOIN staged_solar s
+  ON s.latitude = m.solar_latitude AND s.longitude = m.solar_longitude AND s.timestamp_utc = o.timestamp_utc
+WHERE o.timestamp_utc IS NOT NULL
+"""
+MODEL_VS_STATION_TEMPERATURE = """
+SELECT c.station_id, strftime(c.timestamp_utc, '%Y-%m') AS month, count(*)::BIGINT AS n,
+       avg(c.air_temp_c - m.t2m_c) AS mean_bias, avg(abs(c.air_temp_c - m.t2m_c)) AS mean_abs_diff
+FROM current_observations c
+JOIN (
+    SELECT p.station_id, w.timestamp_utc, w.t2m_c FROM (
+        SELECT w.*, row_number() OVER (PARTITION BY w.point_id, w.timestamp_utc ORDER BY d.fetched_at DESC, w.doc_id DESC) AS rn
+        FROM staged_solar_wide w JOIN solar_docs d ON d.doc_id = w.doc_id
+        WHERE w.timestamp_utc IS NOT NULL AND w.t2m_c IS NOT NULL
+    ) w JOIN solar_points p ON p.point_id = w.point_id
+    WHERE w.rn = 1 AND p.station_id IS NOT NULL
+) m ON m.station_id = c.station_id AND m.timestamp_utc = c.timestamp_utc
+WHERE c.air_temp_c IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def over_staged_with_landing(body: str) -> str:
     return _with(
         body,
@@ -390,4 +456,16 @@ REFERENCE_SQL = {
     "check_files_present": CHECK_FILES_PRESENT,
     "quarantine_observations": over_staged_observations(QUARANTINE_OBSERVATIONS),
     "nearest_point_match": over_staged_both(NEAREST_POINT_MATCH),
+    "stage_solar_all_parameters": STAGED_SOLAR_WIDE,
+    "dst_null_times": DST_NULL_TIMES,
+    "check_required_columns": _with(CHECK_REQUIRED_COLUMNS, ("header_fields", HEADER_FIELDS)),
+    "check_timestamps": _with(CHECK_TIMESTAMPS, ("header_fields", HEADER_FIELDS)),
+    "fill_hourly_gaps": over_current(FILL_HOURLY_GAPS),
+    "tolerant_weather_fact": over_staged_both(TOLERANT_WEATHER_FACT),
+    "model_vs_station_temperature": _with(
+        MODEL_VS_STATION_TEMPERATURE,
+        ("staged_observations", STAGED_OBSERVATIONS),
+        ("current_observations", CURRENT_OBSERVATIONS),
+        ("staged_solar_wide", STAGED_SOLAR_WIDE),
+    ),
 }
