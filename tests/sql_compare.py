@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference SQL run by DuckDB on the same tables."""
+"""Helpers to compare a Spark result with result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

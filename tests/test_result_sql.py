@@ -1,12 +1,12 @@
-"""Spark jobs agree with the reference SQL, run by DuckDB over the same landing tables."""
+"""Spark jobs agree with the result SQL, run by DuckDB over the same landing tables."""
 
 import os
 
 import pytest
 
-from tests.reference import duckdb_over, rows_of, spark_rows, unmatched
+from tests.sql_compare import duckdb_over, rows_of, spark_rows, unmatched
 from wxfact import jobs
-from wxfact.operators.sql import REFERENCE_SQL
+from wxfact.operators.sql import RESULT_SQL
 
 
 @pytest.fixture(scope="module")
@@ -19,9 +19,9 @@ def con(root):
     return duckdb_over(root)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, con, root, name):
-    expected = rows_of(con.execute(REFERENCE_SQL[name]).fetchdf())
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
+def test_matches_result_sql(spark, con, root, name):
+    expected = rows_of(con.execute(RESULT_SQL[name]).fetchdf())
     got = spark_rows(getattr(jobs, name)(spark, root))
     missing, extra = unmatched(expected, got)
     assert not missing and not extra, (

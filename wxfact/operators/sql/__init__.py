@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the main queries return.
+"""Result SQL (DuckDB dialect): an independent statement of what the main queries return.
 
 The SQL reads the landing tables registered as views under their own names.
 It is an independent statement of each query's result, used to cross-check
@@ -415,7 +415,7 @@ def over_staged_both(body: str) -> str:
     return _with(body, ("staged_observations", STAGED_OBSERVATIONS), ("staged_solar", STAGED_SOLAR))
 
 
-REFERENCE_SQL = {
+RESULT_SQL = {
     "stage_observations": STAGED_OBSERVATIONS,
     "stage_solar": STAGED_SOLAR,
     "build_weather_fact": over_fact("SELECT * FROM weather_fact"),
