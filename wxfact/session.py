@@ -43,7 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must cut lineage or stage intermediate tables write below it, so
     the data survives the loss of any executor.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    try:
+        directory = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        directory = None  # a remote session: read the setting instead
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
