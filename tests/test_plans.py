@@ -78,3 +78,24 @@ def test_merge_into_current(spark, root, tmp_path):
     etl.merge_into_current(staged.where(~F.col("file_id").isin(half)), table)
     merged = etl.merge_into_current(staged.where(F.col("file_id").isin(half[:1])), table)
     assert same_bag(merged, jobs.upsert_latest_observations(spark, root))
+
+
+def test_quarantine_tables(spark, root, tmp_path):
+    staged = jobs.stage_observations(spark, root)
+    counts = etl.write_quarantine(staged, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
+    accepted = spark.read.parquet(str(tmp_path / "accepted"))
+    held = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert accepted.count() + held.count() == staged.count()
+    assert same_bag(accepted.unionByName(held.drop("reasons")), staged)
+    per_reason = {r.reason: r["count"] for r in counts.collect()}
+    exploded = held.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
+    assert per_reason == {r.r: r["count"] for r in exploded}
+
+
+def test_wide_solar_and_tolerant_fact_tables(spark, root, tmp_path):
+    landing = load_landing(spark, root)
+    wide = etl.write_staged_solar_wide(landing, str(tmp_path / "wide"))
+    assert same_bag(wide, jobs.stage_solar_all_parameters(spark, root))
+    obs, solar = jobs.stage_observations(spark, root), jobs.stage_solar(spark, root)
+    written = etl.write_tolerant_fact(obs, solar, str(tmp_path / "tolerant"))
+    assert written.count() == jobs.tolerant_weather_fact(spark, root).count()

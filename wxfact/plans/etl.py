@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wxfact.functions.times import utc_month
 from wxfact.operators import fact as fact_ops
-from wxfact.operators import quality, staging
+from wxfact.operators import quality, spatial, staging
 from wxfact.operators.latest import CURRENT_COLUMNS, latest_observations, merge_latest
 from wxfact.plans.export import export_report_csv
 from wxfact.sources.landing import Landing
@@ -78,6 +78,37 @@ def write_fact(obs: DataFrame, solar: DataFrame, path: str) -> DataFrame:
     return read_fact(obs.sparkSession, path)
 
 
+def write_month_partitioned(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df``, partitioned by UTC month of ``timestamp_utc``."""
+    df.withColumn("month", utc_month("timestamp_utc")).write.mode("overwrite").partitionBy("month").parquet(path)
+    return df.sparkSession.read.parquet(path).drop("month")
+
+
+def write_tolerant_fact(obs: DataFrame, solar: DataFrame, path: str, degrees: float = 0.05) -> DataFrame:
+    """Build the tolerance-matched fact table and replace it at ``path``, partitioned by UTC month."""
+    return write_month_partitioned(spatial.tolerant_fact(obs, solar, degrees), path)
+
+
+def write_staged_solar_wide(landing: Landing, path: str) -> DataFrame:
+    """Stage all five solar parameters and replace the wide staged table at ``path``."""
+    staged = staging.stage_solar_all_parameters(landing.solar_docs)
+    staged.write.mode("overwrite").parquet(path)
+    return staged.sparkSession.read.parquet(path)
+
+
+def write_quarantine(staged: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Split staged observations into accepted and quarantined tables; return rows per broken rule.
+
+    The rows are marked once and checkpointed, so both tables come from the
+    same evaluation; accepted plus quarantined rows equal the input.
+    """
+    marked = quality.quarantine_observations(staged).checkpoint(eager=True)
+    marked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(accepted_path)
+    marked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    spark = staged.sparkSession
+    return quality.quarantine_counts(spark.read.parquet(quarantine_path))
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*fact_ops.FACT_COLUMNS)
 
