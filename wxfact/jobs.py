@@ -324,7 +324,8 @@ def model_vs_station_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_point_match(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
     landing = load_landing(spark, root)
-    return spatial.nearest_point_match(staged_for_analysis(landing), staged_solar(landing), degrees)
+    # Only positions are needed, so the lazy staging plan never runs the zone conversion.
+    return spatial.nearest_point_match(staged_observations(landing), staged_solar(landing), degrees)
 
 
 def tolerant_weather_fact(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
