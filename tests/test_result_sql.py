@@ -19,7 +19,7 @@ def con(root):
     return duckdb_over(root)
 
 
-@pytest.mark.parametrize("name", sorted(RESULT_SQL))
+@pytest.mark.parametrize("name", sorted(n for n in RESULT_SQL if not n.startswith("stream_")))
 def test_matches_result_sql(spark, con, root, name):
     expected = rows_of(con.execute(RESULT_SQL[name]).fetchdf())
     got = spark_rows(getattr(jobs, name)(spark, root))

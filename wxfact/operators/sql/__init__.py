@@ -399,6 +399,35 @@ GROUP BY 1, 2
 """
 
 
+HIGH_WIND_ALERTS = """
+SELECT station_id, timestamp_utc, landed_at AS first_seen, file_id AS first_file_id, peak_wind FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, timestamp_utc ORDER BY landed_at, file_id) AS rn,
+           max(wind_speed_kmh) OVER (PARTITION BY station_id, timestamp_utc) AS peak_wind
+    FROM staged_with_landing WHERE timestamp_utc IS NOT NULL AND wind_speed_kmh >= 50
+) WHERE rn = 1
+"""
+DAILY_STATION_STATS = """
+SELECT station_id, CAST(timestamp_utc AS DATE) AS day, count(*)::BIGINT AS rows,
+       avg(air_temp_c) AS temp_mean, max(wind_speed_kmh) AS wind_max
+FROM staged_with_landing
+WHERE timestamp_utc IS NOT NULL
+  AND landed_at <= CAST(CAST(timestamp_utc AS DATE) + 1 AS TIMESTAMP) + INTERVAL 72 HOUR
+GROUP BY 1, 2
+"""
+LATE_ARRIVALS = """
+SELECT station_id, strftime(timestamp_utc, '%Y-%m') AS month, count(*)::BIGINT AS late_rows
+FROM staged_with_landing
+WHERE timestamp_utc IS NOT NULL
+  AND landed_at > CAST(CAST(timestamp_utc AS DATE) + 1 AS TIMESTAMP) + INTERVAL 72 HOUR
+GROUP BY 1, 2
+"""
+OBS_SOLAR_JOIN = """
+SELECT timestamp_utc, latitude, longitude, air_temp_c, wind_speed_kmh, ghi_wm2, dni_wm2, dif_wm2,
+       wind_flag_high, solar_score
+FROM weather_fact
+"""
+
+
 def over_staged_with_landing(body: str) -> str:
     return _with(
         body,
@@ -462,6 +491,16 @@ RESULT_SQL = {
     "check_timestamps": _with(CHECK_TIMESTAMPS, ("header_fields", HEADER_FIELDS)),
     "fill_hourly_gaps": over_current(FILL_HOURLY_GAPS),
     "tolerant_weather_fact": over_staged_both(TOLERANT_WEATHER_FACT),
+    "high_wind_alerts": over_staged_with_landing(HIGH_WIND_ALERTS),
+    "daily_station_stats": over_staged_with_landing(DAILY_STATION_STATS),
+    "late_arrivals": over_staged_with_landing(LATE_ARRIVALS),
+    "stream_stage_observations": STAGED_OBSERVATIONS,
+    "stream_stage_solar": STAGED_SOLAR,
+    "stream_latest_observations": over_current("SELECT * FROM current_observations"),
+    "stream_high_wind_alerts": over_staged_with_landing(HIGH_WIND_ALERTS),
+    "stream_daily_station_stats": over_staged_with_landing(DAILY_STATION_STATS),
+    "stream_late_arrivals": over_staged_with_landing(LATE_ARRIVALS),
+    "stream_obs_solar_join": over_fact(OBS_SOLAR_JOIN),
     "model_vs_station_temperature": _with(
         MODEL_VS_STATION_TEMPERATURE,
         ("staged_observations", STAGED_OBSERVATIONS),
