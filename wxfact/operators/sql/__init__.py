@@ -428,6 +428,88 @@ FROM weather_fact
 """
 
 
+SOLAR_DOCUMENT_FINDINGS = r"""
+WITH d AS (
+    SELECT doc_id, file_name, http_status, body,
+           CASE WHEN body IS NOT NULL AND length(body) > 0 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                THEN body END AS j
+    FROM solar_docs
+), params AS (
+    SELECT * FROM (VALUES ('ALLSKY_SFC_SW_DWN'), ('ALLSKY_SFC_SW_DNI'), ('ALLSKY_SFC_SW_DIFF')) t(p)
+)
+SELECT doc_id, file_name AS source_file, 'http_error' AS "check", NULL::VARCHAR AS detail FROM d WHERE http_status <> 200
+UNION ALL
+SELECT doc_id, file_name, 'no_body', NULL FROM d WHERE body IS NULL OR length(body) = 0
+UNION ALL
+SELECT doc_id, file_name, 'not_json', NULL FROM d WHERE body IS NOT NULL AND length(body) > 0 AND j IS NULL
+UNION ALL
+SELECT doc_id, file_name, 'no_coordinates', NULL FROM d
+WHERE j IS NOT NULL
+  AND NOT (coalesce(json_type(j, '$.geometry.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)
+           AND coalesce(json_type(j, '$.geometry.coordinates[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false))
+UNION ALL
+SELECT doc_id, file_name, 'missing_parameter', p FROM d, params
+WHERE j IS NOT NULL AND coalesce(json_type(j, '$.properties.parameter.' || p), 'NULL') <> 'OBJECT'
+UNION ALL
+SELECT DISTINCT d.doc_id, d.file_name, 'bad_hour_key', e.key
+FROM d, params, json_each(d.j, '$.properties.parameter.' || params.p) e
+WHERE d.j IS NOT NULL
+  AND NOT coalesce(regexp_full_match(e.key, '\d{10}') AND try_strptime(e.key, '%Y%m%d%H') IS NOT NULL, false)
+"""
+LANDING_FINDINGS = """
+SELECT source_file, 'required_columns' AS "check", array_to_string(missing, ', ') AS detail
+FROM (""" + CHECK_REQUIRED_COLUMNS + """)
+UNION ALL
+SELECT source_file, "check", bad_rows::VARCHAR FROM (""" + CHECK_TIMESTAMPS + """)
+UNION ALL
+SELECT source_file, "check", detail FROM (""" + SOLAR_DOCUMENT_FINDINGS + """)
+"""
+QUALITY_FINDINGS = """
+SELECT source_file, "check", detail FROM (""" + CHECK_FILES_PRESENT + """)
+UNION ALL
+""" + LANDING_FINDINGS
+STATION_REGISTER_MISMATCHES = r"""
+WITH rows AS (
+    SELECT r.file_id, f.station_id,
+           replace(lower(regexp_replace(r.station_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), 'ß', 'ss') AS name,
+           replace(lower(regexp_replace(r.climate_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), 'ß', 'ss') AS code,
+           TRY_CAST(trim(r.latitude_y) AS DOUBLE) AS lat, TRY_CAST(trim(r.longitude_x) AS DOUBLE) AS lon,
+           replace(lower(regexp_replace(s.station_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), 'ß', 'ss') AS reg_name,
+           replace(lower(regexp_replace(s.climate_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), 'ß', 'ss') AS reg_code,
+           s.latitude AS reg_lat, s.longitude AS reg_lon
+    FROM obs_rows r JOIN obs_files f ON f.file_id = r.file_id JOIN stations s ON s.station_id = f.station_id
+)
+SELECT file_id::BIGINT AS file_id, station_id::BIGINT AS station_id,
+       bool_or(coalesce(name <> reg_name, false)) AS name_mismatch,
+       bool_or(coalesce(code <> reg_code, false)) AS id_mismatch,
+       bool_or(coalesce(NOT isnan(lat) AND NOT isinf(lat) AND abs(lat - reg_lat) > 0.001, false)
+               OR coalesce(NOT isnan(lon) AND NOT isinf(lon) AND abs(lon - reg_lon) > 0.001, false)) AS location_mismatch
+FROM rows GROUP BY 1, 2
+HAVING bool_or(coalesce(name <> reg_name, false)) OR bool_or(coalesce(code <> reg_code, false))
+    OR bool_or(coalesce(NOT isnan(lat) AND NOT isinf(lat) AND abs(lat - reg_lat) > 0.001, false)
+               OR coalesce(NOT isnan(lon) AND NOT isinf(lon) AND abs(lon - reg_lon) > 0.001, false))
+"""
+INTERPOLATE_TEMPERATURE_GAPS = """
+SELECT latitude, longitude, timestamp_utc,
+       CASE WHEN can THEN v0 + (v1 - v0) * ((epoch_us(timestamp_utc) - t0) / (t1 - t0)::DOUBLE) ELSE air_temp_c END
+           AS air_temp_c,
+       can AS is_interpolated
+FROM (
+    SELECT *, coalesce(air_temp_c IS NULL AND t0 IS NOT NULL AND t1 IS NOT NULL AND t1 - t0 <= 6 * 3600000000, false) AS can
+    FROM (
+        SELECT *,
+               last_value(CASE WHEN air_temp_c IS NOT NULL THEN epoch_us(timestamp_utc) END IGNORE NULLS) OVER p AS t0,
+               last_value(air_temp_c IGNORE NULLS) OVER p AS v0,
+               first_value(CASE WHEN air_temp_c IS NOT NULL THEN epoch_us(timestamp_utc) END IGNORE NULLS) OVER n AS t1,
+               first_value(air_temp_c IGNORE NULLS) OVER n AS v1
+        FROM (""" + FILL_HOURLY_GAPS + """)
+        WINDOW p AS (PARTITION BY latitude, longitude ORDER BY timestamp_utc ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+               n AS (PARTITION BY latitude, longitude ORDER BY timestamp_utc ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    )
+)
+"""
+
+
 def over_staged_with_landing(body: str) -> str:
     return _with(
         body,
@@ -501,6 +583,11 @@ RESULT_SQL = {
     "stream_daily_station_stats": over_staged_with_landing(DAILY_STATION_STATS),
     "stream_late_arrivals": over_staged_with_landing(LATE_ARRIVALS),
     "stream_obs_solar_join": over_fact(OBS_SOLAR_JOIN),
+    "solar_document_findings": SOLAR_DOCUMENT_FINDINGS,
+    "quality_findings": _with(QUALITY_FINDINGS, ("header_fields", HEADER_FIELDS)),
+    "stream_quality_findings": _with(LANDING_FINDINGS, ("header_fields", HEADER_FIELDS)),
+    "station_register_mismatches": STATION_REGISTER_MISMATCHES,
+    "interpolate_temperature_gaps": over_current(INTERPOLATE_TEMPERATURE_GAPS),
     "model_vs_station_temperature": _with(
         MODEL_VS_STATION_TEMPERATURE,
         ("staged_observations", STAGED_OBSERVATIONS),
