@@ -510,6 +510,36 @@ FROM (
 """
 
 
+EXPORT_REPORT_CSV = """
+SELECT 1 AS report, 'best_solar_day' AS name, count(*)::BIGINT AS row_count FROM (""" + BEST_SOLAR_DAY + """)
+UNION ALL SELECT 2, 'top_ghi_day', count(*)::BIGINT FROM (""" + TOP_GHI_DAY + """)
+UNION ALL SELECT 3, 'windiest_hour', count(*)::BIGINT FROM (""" + WINDIEST_HOUR + """)
+UNION ALL SELECT 4, 'temperature_ghi_correlation', count(*)::BIGINT FROM (""" + TEMPERATURE_GHI_CORRELATION + """)
+UNION ALL SELECT 5, 'top_temperature_anomalies', count(*)::BIGINT FROM (""" + TOP_TEMPERATURE_ANOMALIES + """)
+"""
+EXPORT_CLEAN_CSV = """
+SELECT 'observations' AS feed, file_id AS source_id, count(*)::BIGINT AS row_count FROM staged_observations GROUP BY 2
+UNION ALL
+SELECT 'solar', doc_id, count(*)::BIGINT FROM staged_solar GROUP BY 2
+"""
+STATION_PROXIMITY_CLUSTERS = """
+WITH RECURSIVE edges AS (
+    SELECT a.station_id AS src, b.station_id AS dst
+    FROM stations a JOIN stations b
+      ON a.station_id <> b.station_id
+     AND sqrt((a.latitude - b.latitude) * (a.latitude - b.latitude)
+              + (a.longitude - b.longitude) * (a.longitude - b.longitude)) <= 0.5
+), reach(station_id, label) AS (
+    SELECT station_id, station_id FROM stations
+    UNION
+    SELECT e.src, r.label FROM reach r JOIN edges e ON e.dst = r.station_id
+), labels AS (
+    SELECT station_id, min(label) AS cluster_id FROM reach GROUP BY 1
+)
+SELECT station_id, cluster_id, count(*) OVER (PARTITION BY cluster_id)::BIGINT AS cluster_size FROM labels
+"""
+
+
 def over_staged_with_landing(body: str) -> str:
     return _with(
         body,
@@ -583,6 +613,12 @@ RESULT_SQL = {
     "stream_daily_station_stats": over_staged_with_landing(DAILY_STATION_STATS),
     "stream_late_arrivals": over_staged_with_landing(LATE_ARRIVALS),
     "stream_obs_solar_join": over_fact(OBS_SOLAR_JOIN),
+    "run_weather_etl": over_fact("SELECT * FROM weather_fact"),
+    "export_report_csv": over_fact(EXPORT_REPORT_CSV),
+    "export_clean_csv": over_staged_both(EXPORT_CLEAN_CSV),
+    "reload_clean_csv": STAGED_OBSERVATIONS,
+    "incremental_observation_load": STAGED_OBSERVATIONS,
+    "station_proximity_clusters": STATION_PROXIMITY_CLUSTERS,
     "solar_document_findings": SOLAR_DOCUMENT_FINDINGS,
     "quality_findings": _with(QUALITY_FINDINGS, ("header_fields", HEADER_FIELDS)),
     "stream_quality_findings": _with(LANDING_FINDINGS, ("header_fields", HEADER_FIELDS)),
