@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wxfact.functions.times import utc_month
 from wxfact.operators import fact as fact_ops
 from wxfact.operators import quality, spatial, staging
-from wxfact.operators.latest import CURRENT_COLUMNS, latest_observations, merge_latest
+from wxfact.operators.latest import CURRENT_COLUMNS, latest_observations
 from wxfact.plans.export import export_report_csv
 from wxfact.sources.landing import Landing
 
@@ -185,17 +185,32 @@ def incremental_observation_load(landing: Landing, table_path: str, after=None,
 def merge_into_current(incoming_with_landing: DataFrame, table_path: str) -> DataFrame:
     """Merge staged rows (with ``landed_at``) into the current observation table at ``table_path``.
 
-    The merged table is checkpointed to the shared folder before it replaces
-    the old one, so the job never reads the files it overwrites.
+    The table is partitioned by UTC month. Only the months the incoming rows
+    touch are read, merged by the winner rule and rewritten (dynamic partition
+    overwrite), so a late landing for one month rewrites that month, not the
+    whole table. The merged months are checkpointed to the shared folder before
+    they replace the old ones, so the write never reads the files it replaces.
+    Merging the same rows again leaves the table unchanged.
     """
     spark = incoming_with_landing.sparkSession
+    month = utc_month("timestamp_utc")
+    incoming = latest_observations(incoming_with_landing).withColumn("month", month).checkpoint(eager=True)
+    # At most one entry per calendar month of the incoming rows.
+    months = [r.month for r in incoming.select("month").distinct().collect()]
     try:
-        current = spark.read.parquet(table_path)
-        merged = merge_latest(current, incoming_with_landing)
+        stored = spark.read.parquet(table_path).where(F.col("month").isin(months))
+        merged = latest_observations(
+            stored.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS))
+        ).withColumn("month", month)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        merged = latest_observations(incoming_with_landing)
-    merged = merged.select(*CURRENT_COLUMNS).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+        merged = incoming
+    merged = merged.select(*CURRENT_COLUMNS, "month").checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
+    return read_current(spark, table_path)
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current observation table written by ``merge_into_current``."""
+    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
