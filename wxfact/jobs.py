@@ -28,14 +28,17 @@ from wxfact.sources.landing import Landing, load_landing
 
 
 def staged_observations(landing: Landing) -> DataFrame:
+    """Lazy staged observation rows of a landing area."""
     return staging.stage_observations(landing.obs_rows, landing.obs_files, landing.stations)
 
 
 def staged_solar(landing: Landing) -> DataFrame:
+    """Lazy staged solar rows of a landing area."""
     return staging.stage_solar(landing.solar_docs)
 
 
 def staged_observations_with_landing(landing: Landing) -> DataFrame:
+    """Lazy staged observation rows with their file's landing time."""
     return staging.stage_observations_with_landing(landing.obs_rows, landing.obs_files, landing.stations)
 
 
@@ -98,22 +101,27 @@ def mean_temperature_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_avg_solar_score(spark: SparkSession, root: str) -> DataFrame:
+    """Mean solar score per UTC day over the fact table."""
     return reports.daily_avg_solar_score(_fact(spark, root))
 
 
 def daily_total_ghi(spark: SparkSession, root: str) -> DataFrame:
+    """Total global irradiance per UTC day over the fact table."""
     return reports.daily_total_ghi(_fact(spark, root))
 
 
 def hourly_wind_events(spark: SparkSession, root: str) -> DataFrame:
+    """High-wind fact rows per UTC hour of day."""
     return reports.hourly_wind_events(_fact(spark, root))
 
 
 def pair_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Count and sums of temperature, irradiance, their squares and product over complete fact rows."""
     return reports.pair_moments(_fact(spark, root))
 
 
 def distinct_anomaly_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (hour of day, anomaly, irradiance) combinations of the fact table."""
     return reports.distinct_anomaly_rows(_fact(spark, root))
 
 
@@ -143,22 +151,27 @@ def top_temperature_anomalies(spark: SparkSession, root: str, k: int = 5) -> Dat
 
 
 def location_temperature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, Pearson correlation of temperature and global irradiance."""
     return reports.location_temperature_correlation(_fact(spark, root))
 
 
 def location_monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per location and UTC month: rows, mean score, total irradiance, wind events, mean anomaly."""
     return reports.location_monthly_report(_fact(spark, root))
 
 
 def windiest_hour_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, the hour of day with the most high-wind rows."""
     return reports.windiest_hour_by_location(_fact(spark, root))
 
 
 def best_solar_day_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, the UTC day with the highest mean solar score."""
     return reports.best_solar_day_by_location(_fact(spark, root))
 
 
 def ghi_temperature_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, the least-squares line of irradiance on temperature."""
     return reports.ghi_temperature_regression(_fact(spark, root))
 
 
@@ -186,20 +199,24 @@ def range_request_manifest(
 def check_files_present(
     spark: SparkSession, root: str, end: dt.date = DEFAULT_END, days: int = DEFAULT_DAYS
 ) -> DataFrame:
+    """Requested observation files that never landed or landed only empty."""
     landing = load_landing(spark, root)
     return quality.check_files_present(landing.stations, landing.obs_files, end, days)
 
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose header lacks required columns."""
     return quality.check_required_columns(load_landing(spark, root).obs_files)
 
 
 def check_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files without a time column or with unreadable times."""
     landing = load_landing(spark, root)
     return quality.check_timestamps(landing.obs_files, landing.obs_rows)
 
 
 def solar_document_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of each solar response."""
     return quality.solar_document_findings(load_landing(spark, root).solar_docs)
 
 
@@ -210,10 +227,12 @@ def quality_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_hourly_continuity(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in each station's hourly series."""
     return quality.check_hourly_continuity(staged_for_analysis(load_landing(spark, root)))
 
 
 def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Location-hour keys carried by more than one staged row."""
     return quality.check_duplicate_keys(staged_for_analysis(load_landing(spark, root)))
 
 
@@ -223,18 +242,21 @@ def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dst_null_times(spark: SparkSession, root: str) -> DataFrame:
+    """Readable local times skipped or repeated by a clock change, per station and date."""
     landing = load_landing(spark, root)
     lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
     return quality.dst_null_times(lines)
 
 
 def station_register_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose name, code or position disagree with the register."""
     landing = load_landing(spark, root)
     lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
     return quality.station_register_mismatches(lines, landing.stations)
 
 
 def late_landings(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Landings that arrived long after the month they report."""
     return quality.late_landings(load_landing(spark, root).obs_files, days)
 
 
@@ -247,18 +269,22 @@ def upsert_latest_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_hourly_gaps(spark: SparkSession, root: str, method: str = "none") -> DataFrame:
+    """Each location's hourly series completed with marked filler rows."""
     return series.fill_hourly_gaps(upsert_latest_observations(spark, root), method)
 
 
 def interpolate_temperature_gaps(spark: SparkSession, root: str, max_gap_hours: int = 6) -> DataFrame:
+    """Short temperature gaps filled by linear interpolation in time."""
     return series.interpolate_temperature_gaps(fill_hourly_gaps(spark, root, "none"), max_gap_hours)
 
 
 def high_wind_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive high-wind hours per station."""
     return series.high_wind_episodes(upsert_latest_observations(spark, root))
 
 
 def rolling_30day_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature against the station's trailing 30-day mean."""
     return series.rolling_temperature_anomaly(upsert_latest_observations(spark, root), 30)
 
 
@@ -266,42 +292,52 @@ def rolling_30day_temperature_anomaly(spark: SparkSession, root: str) -> DataFra
 
 
 def station_month_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Hour coverage and repetition per station and UTC month."""
     return stats.station_month_coverage(staged_for_analysis(load_landing(spark, root)))
 
 
 def solar_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with a valid value per solar point and irradiance column."""
     return stats.solar_completeness(stage_solar(spark, root))
 
 
 def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Station hours whose landed files report different values."""
     return stats.observation_revisions(staged_for_analysis(load_landing(spark, root), with_landing=True))
 
 
 def solar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Point hours whose documents report different irradiance."""
     return stats.solar_revisions(staging.stage_solar_with_fetch(load_landing(spark, root).solar_docs))
 
 
 def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC day summary of current observations."""
     return stats.station_daily_summary(upsert_latest_observations(spark, root))
 
 
 def hourly_temperature_climatology(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per station and UTC hour of day."""
     return stats.hourly_temperature_climatology(upsert_latest_observations(spark, root))
 
 
 def station_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Each observation's temperature against its own station's mean."""
     return stats.station_temperature_anomaly(staged_for_analysis(load_landing(spark, root)))
 
 
 def top_anomaly_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Stations ranked by their largest absolute anomaly."""
     return stats.top_anomaly_stations(station_temperature_anomaly(spark, root), k)
 
 
 def temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Current observations far from their station-month median, by MAD."""
     return stats.temperature_outliers(upsert_latest_observations(spark, root))
 
 
 def daily_solar_energy_by_point(spark: SparkSession, root: str) -> DataFrame:
+    """Daily irradiation per solar point in kWh/m², latest document per hour."""
     rows = staging.stage_solar_with_fetch(load_landing(spark, root).solar_docs)
     return stats.daily_solar_energy(latest.latest_solar(rows, ["ghi_wm2", "dni_wm2", "dif_wm2"]))
 
@@ -313,6 +349,7 @@ def model_temperature(landing: Landing) -> DataFrame:
 
 
 def model_vs_station_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Station temperature against the modelled 2 m temperature, per station and month."""
     landing = load_landing(spark, root)
     return stats.model_vs_station_temperature(
         model_temperature(landing), landing.solar_points, current_observations(landing)
@@ -323,12 +360,14 @@ def model_vs_station_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_point_match(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
+    """Nearest solar point location within a tolerance for each observed location."""
     landing = load_landing(spark, root)
     # Only positions are needed, so the lazy staging plan never runs the zone conversion.
     return spatial.nearest_point_match(staged_observations(landing), staged_solar(landing), degrees)
 
 
 def tolerant_weather_fact(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
+    """Fact rows joined to the nearest solar point within tolerance."""
     landing = load_landing(spark, root)
     obs = staged_for_analysis(landing)
     solar = materialize(staged_solar(landing))
@@ -336,6 +375,7 @@ def tolerant_weather_fact(spark: SparkSession, root: str, degrees: float = 0.05)
 
 
 def station_proximity_clusters(spark: SparkSession, root: str, radius: float = 0.5) -> DataFrame:
+    """Register stations grouped by chains of nearby stations."""
     return spatial.station_proximity_clusters(load_landing(spark, root).stations, radius)
 
 
@@ -343,14 +383,17 @@ def station_proximity_clusters(spark: SparkSession, root: str, radius: float = 0
 
 
 def approx_distinct_station_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct observed hours per station."""
     return sketches.approx_distinct_hours(staged_for_analysis(load_landing(spark, root)))
 
 
 def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th temperature percentiles per station."""
     return sketches.approx_percentiles(upsert_latest_observations(spark, root))
 
 
 def approx_high_wind_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Stations with the most high-wind hours, by count-min sketch."""
     return sketches.high_wind_heavy_hitters(upsert_latest_observations(spark, root))
 
 
