@@ -44,6 +44,8 @@ BLOCK_SCRIPT = np.array([b[1] for b in BLOCKS])
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3, 4)
 UNDETERMINED = "und"
+# Words whose scores a worker remembers.
+REMEMBERED = 400_000
 # ASCII characters that are no letters separate words.
 SEPARATED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -146,25 +148,52 @@ def train(docs: DataFrame, text: Column, lang: Column, per_language: int = 1000)
     )
 
 
-def _word_scores(texts: list[bytes], model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words of ``texts``: log10 share of each language, length in bytes, and words per text."""
-    data, starts, ends = _words(b" ".join(texts))
-    counts = np.array([len(t.translate(SEPARATED).split()) for t in texts], np.int64)
-    if not len(starts):
-        return np.zeros((0, len(model.languages)), np.float32), starts, counts
-    scores = np.zeros((len(starts), len(model.languages)), np.float32)
-    table = np.vstack([model.grams, np.zeros((1, len(model.languages)), np.float32)])
-    for grams in _grams(data):
-        # A gram counts for the word it starts in or before; bucket -1 is the row of zeros.
-        grams = np.append(grams, np.full(len(data) - len(grams), -1, np.int32))
-        scores += np.add.reduceat(table[grams], starts - 1, axis=0)
-    # Grams of several orders repeat the same evidence.
-    scores /= len(ORDERS)
-    written = model.scripts[_word_scripts(data, starts)] > 0.01
-    scores[~written & written.any(axis=1, keepdims=True)] = -1e6
-    top = scores.max(axis=1, keepdims=True)
-    scores -= top + np.log10(np.power(10, scores - top).sum(axis=1, keepdims=True))
-    return np.maximum(scores, -3), ends - starts, counts
+class WordScores(dict):
+    """Numbers of words seen so far, and each one's log10 share of every language."""
+
+    def __init__(self, model: LanguageModel) -> None:
+        super().__init__()
+        self.model = model
+        self.table = np.vstack([model.grams, np.zeros((1, len(model.languages)), np.float32)])
+        self.scores = np.zeros((0, len(model.languages)), np.float32)
+        self.sizes = np.zeros(0, np.int64)
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+    def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all words of ``texts``: scores, lengths in bytes, and the number of words of each text."""
+        if len(self) > REMEMBERED:
+            self.__init__(self.model)
+        numbers, counts = [], []
+        for text in texts:
+            words = text.translate(SEPARATED).split()
+            numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+            counts.append(len(words))
+        scored = [self._score(self.new[i : i + 50_000]) for i in range(0, len(self.new), 50_000)]
+        self.scores = np.concatenate([self.scores, *scored])
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, self.new), np.int64, len(self.new)))
+        self.new = []
+        at = np.concatenate([np.empty(0, np.int64), *numbers])
+        return self.scores[at], self.sizes[at], np.array(counts, np.int64)
+
+    def _score(self, words: list[bytes]) -> np.ndarray:
+        data, starts, _ = _words(b" ".join(words))
+        scores = np.zeros((len(starts), self.table.shape[1]), np.float32)
+        for grams in _grams(data):
+            # A gram counts for the word it starts in or just before; bucket -1 is the row of zeros.
+            grams = np.append(grams, np.full(len(data) - len(grams), -1, np.int32))
+            scores += np.add.reduceat(self.table[grams], starts - 1, axis=0)
+        # Grams of several orders repeat the same evidence.
+        scores /= len(ORDERS)
+        written = self.model.scripts[_word_scripts(data, starts)] > 0.01
+        scores[~written & written.any(axis=1, keepdims=True)] = -1e6
+        top = scores.max(axis=1, keepdims=True)
+        scores -= top + np.log10(np.power(10, scores - top).sum(axis=1, keepdims=True))
+        return np.maximum(scores, -3)
 
 
 def best_labels(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -211,8 +240,9 @@ def identify(text: Column, model: LanguageModel, penalty: float = 4.0) -> Column
     @F.arrow_udf(kind)
     def label(texts: pa.Array) -> pa.Array:
         predicted, share, spans, ends = [], [], [], [0]
+        words = WordScores(model)
         for run in _pieces(texts.to_pylist(), 1 << 25):
-            parts = [_word_scores(part, model) for part in _pieces(run)]
+            parts = [words.look_up(part) for part in _pieces(run)]
             scores, sizes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
             labels = best_labels(scores, counts, penalty)
             doc = np.repeat(np.arange(len(counts)), counts)

@@ -24,7 +24,7 @@ from wxfact.llm.text import utf8
 
 SPACE = "▁"
 # Encoded stretches of text that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class PieceModel:
@@ -36,12 +36,13 @@ class PieceModel:
         self.ids = {p: i for i, (p, _) in enumerate(pieces) if p}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
-            self.automaton.add_word(piece, (i, len(piece)))
+            # A piece that merging its own text doesn't give never ends up in a merged text.
+            if not merged or len(piece) < 3 or len(self.merge(piece)) == 1:
+                self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.alone = min((s for _, s in pieces), default=0.0) - 10  # score of a character of no piece
         self.apart: dict[int, bool] = {}  # by left id * number of pieces + right id
         self.split: dict[str, tuple[str, str]] = {}
-        self.whole: dict[int, bool] = {}
         # No piece has a space after another character, so what starts with spaces can be encoded on its own.
         # The same holds for line breaks if no piece has one.
         self.independent = not any(" " in p.lstrip(" ") for p in self.ids)
@@ -113,47 +114,44 @@ class PieceModel:
 
     def viterbi(self, text: str) -> list[int]:
         """Ids of a stretch of text in one pass over it."""
-        # score and last piece of the best way to each position; the last piece is -1 for a character of no piece
-        best: list[tuple[float, int] | None] = [(0.0, -1)] + [None] * len(text)
-        size, known, many = 0, self.apart.get, len(self.pieces)
-
-        def close(upto: int) -> None:
-            """Positions that no piece reaches are reached by their character alone."""
-            for k in range(size + 1, upto + 1):
-                if best[k] is None:
-                    best[k] = (best[k - 1][0] + self.alone, -1)
-
-        for end, (piece, length) in self.automaton.iter(text):
-            if end > size:
-                close(end)
-                size = end
-            if self.merged and best[end + 1] is not None:
-                continue  # only one piece can be the last
-            score, before = best[end + 1 - length]
-            if self.merged:
-                if before >= 0 and (apart := known(before * many + piece)) is None:
-                    apart = self.stay_apart(before, piece)
-                if (before < 0 or apart) and (length == 1 or self.stay_whole(piece)):
-                    best[end + 1] = (0.0, piece)
-            elif best[end + 1] is None or score + self.pieces[piece][1] > best[end + 1][0]:
-                best[end + 1] = (score + self.pieces[piece][1], piece)
-        close(len(text))
+        last = self._merged_way(text) if self.merged else self._likeliest_way(text)
         ids, at = [], len(text)
         while at:
-            piece = best[at][1]
-            if piece >= 0:
-                ids.append(piece)
-                at -= len(self.pieces[piece][0])
-            else:
+            piece = last[at]
+            if piece is None or piece < 0:
                 at -= 1
                 ids += [self.byte_ids.get(b, self.unknown) for b in reversed(text[at].encode())] if self.byte_ids else [self.unknown]
+            else:
+                ids.append(piece)
+                at -= len(self.pieces[piece][0])
         return ids[::-1]
 
-    def stay_whole(self, piece: int) -> bool:
-        """Whether merging a piece's own text gives the piece."""
-        if (known := self.whole.get(piece)) is None:
-            known = self.whole[piece] = len(self.merge(self.pieces[piece][0])) == 1
-        return known
+    def _merged_way(self, text: str) -> list[int | None]:
+        """For each position the last piece of the merged text up to there; None after a character of no piece."""
+        last: list[int | None] = [None] * (len(text) + 1)
+        known, many = self.apart.get, len(self.pieces)
+        for end, (piece, length) in self.automaton.iter(text):
+            end += 1
+            if last[end] is None:  # else the piece is found: there is only one
+                before = last[end - length]
+                if before is not None:
+                    apart = known(before * many + piece)
+                    if not (self.stay_apart(before, piece) if apart is None else apart):
+                        continue
+                last[end] = piece
+        return last
+
+    def _likeliest_way(self, text: str) -> list[int]:
+        """For each position the last piece of the way there with the highest score; -1 for a character of no piece."""
+        score, last = [0.0] + [float("-inf")] * len(text), [-1] * (len(text) + 1)
+        done = 0
+        for end, (piece, length) in self.automaton.iter(text):
+            while done < end:  # what no piece reaches, its last character reaches alone
+                done += 1
+                score[done] = max(score[done], score[done - 1] + self.alone) if last[done] < 0 else score[done]
+            if (total := score[end + 1 - length] + self.pieces[piece][1]) > score[end + 1]:
+                score[end + 1], last[end + 1] = total, piece
+        return last
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers; an empty text has none."""
