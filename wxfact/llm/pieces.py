@@ -42,7 +42,7 @@ class PieceModel:
         self.automaton.make_automaton()
         self.alone = min((s for _, s in pieces), default=0.0) - 10  # score of a character of no piece
         self.apart: dict[int, bool] = {}  # by left id * number of pieces + right id
-        self.split: dict[str, tuple[str, str]] = {}
+        self.made = _Merges(self)
         # No piece has a space after another character, so what starts with spaces can be encoded on its own.
         # The same holds for line breaks if no piece has one.
         self.independent = not any(" " in p.lstrip(" ") for p in self.ids)
@@ -76,13 +76,6 @@ class PieceModel:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def halves(self, piece: str) -> tuple[str, str]:
-        """The two parts whose union, as the last merge, made a piece."""
-        if (known := self.split.get(piece)) is None:
-            parts = self.merge(piece, 2)
-            known = self.split[piece] = (parts[0], parts[-1])
-        return known
-
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the text of two pieces gives the two pieces again.
 
@@ -90,28 +83,24 @@ class PieceModel:
         the border could have been joined earlier than what was undone last,
         merging would have crossed the border.
         """
+        made = self.made
         a, b = self.pieces[left][0], self.pieces[right][0]
-        known = None
-        if "  " in a + b:  # runs of spaces all have the same score
-            known = self.merge(a + b) == [a, b]
-        limit = float("inf")
+        known = self.merge(a + b) == [a, b] if "  " in a + b else None  # runs of spaces all have the same score
+        limit, (rank_a, _, end_a), (rank_b, start_b, _) = float("inf"), made[a], made[b]
         while known is None:
-            rank_a, rank_b = self.rank(a), self.rank(b)
-            if a + b in self.ids and self.rank(a + b) < limit:
+            if (both := a + b) in self.ids and made[both][0] < limit:
                 known = False
             elif rank_a < 0 and rank_b < 0:
                 known = True
             elif rank_a > rank_b:
-                limit, a = rank_a, self.halves(a)[1]
+                limit, a = rank_a, end_a
+                rank_a, _, end_a = made[a]
             else:
-                limit, b = rank_b + 0.5, self.halves(b)[0]  # of equal merges the left one comes first
+                limit, b = rank_b + 0.5, start_b  # of equal merges the left one comes first
+                rank_b, start_b, _ = made[b]
         self.apart[left * len(self.pieces) + right] = known
         return known
 
-    def rank(self, piece: str) -> float:
-        """When a piece is merged; characters are there from the start."""
-        return -self.pieces[self.ids[piece]][1] if len(piece) > 1 else -1.0
-
     def viterbi(self, text: str) -> list[int]:
         """Ids of a stretch of text in one pass over it."""
         last = self._merged_way(text) if self.merged else self._likeliest_way(text)
@@ -169,6 +158,20 @@ class PieceModel:
         return text.removeprefix(" ")
 
 
+class _Merges(dict):
+    """For each piece when it is merged, and from which two parts; characters are there from the start."""
+
+    def __init__(self, model: PieceModel) -> None:
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, piece: str) -> tuple[float, str, str]:
+        parts = self.model.merge(piece, 2)
+        rank = -self.model.pieces[self.model.ids[piece]][1] if len(piece) > 1 else -1.0
+        self[piece] = made = (rank, parts[0], parts[-1])
+        return made
+
+
 class _Memory(dict):
     """Encoded stretches, filled on demand."""
 
