@@ -16,6 +16,7 @@ from wxfact.llm.mixing import pattern_of, plan_mix, with_copies
 from wxfact.llm.pieces import decode, encode, ship
 from wxfact.llm.pseudonyms import pseudonymise
 from wxfact.llm.quality import base_failed, count_rules, first_failure, order_rules, text_rules, with_counts
+from wxfact.llm.scoring import score_texts
 from wxfact.llm.shards import reshard
 from wxfact.llm.simhash import near_duplicates
 from wxfact.llm.storage import stored
@@ -126,3 +127,11 @@ def encode_pieces(spark: SparkSession, root: str, tokenizers: str | None = None)
     model = ship(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     docs = _table(spark, root, "documents").select("doc_id", encode(F.col("text"), model).alias("piece_ids"))
     return docs.select("doc_id", "piece_ids", decode(F.col("piece_ids"), model).alias("decoded"))
+
+
+def score_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Language-model score of every document; one in five is held out from training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    file = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    scored = score_texts(_table(spark, root, "documents"), F.col("text"), ~held_out, file, start_id=49406, end_id=49407)
+    return scored.withColumn("held_out", ~F.col("learnt")).drop("learnt")
