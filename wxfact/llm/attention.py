@@ -6,6 +6,9 @@ last ``STRIDE`` tokens, so every token is scored once and sees at least
 attention. The output is a choice among classes: the most frequent tokens have a
 class each, all others share classes by frequency, within which training counts
 decide.
+
+With one head, the projections of queries and keys act only as their product,
+and that of values only through the layer above; each pair is one matrix here.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import numpy as np
 
 STRIDE = 16
 WIDTH, HIDDEN = 16, 32
-ALONE, SHARED = 112, 16
+ALONE, SHARED = 72, 24
 
 
 def windows(streams: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +59,6 @@ class AttentionModel:
             "embed": 0.3 * rng.standard_normal((len(counts), WIDTH)).astype(np.float32),
             "place": 0.3 * rng.standard_normal((2 * STRIDE, WIDTH)).astype(np.float32),
             "query": draw(WIDTH, WIDTH),
-            "key": draw(WIDTH, WIDTH),
-            "value": draw(WIDTH, WIDTH),
             "up": draw(2 * WIDTH, HIDDEN),
             "out": draw(HIDDEN, ALONE + SHARED),
             "bias": np.log(np.bincount(self.classes, smooth, ALONE + SHARED) + 1e-9).astype(np.float32),
@@ -67,17 +68,20 @@ class AttentionModel:
 
     def _forward(self, inputs: np.ndarray) -> tuple:
         w = self.weights
-        x = w["embed"][inputs] + w["place"]
+        x = w["embed"][inputs]
+        x += w["place"]
         own = x[:, STRIDE:]
-        q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
-        a = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + self.mask
-        np.exp(a - a.max(axis=2, keepdims=True), out=a)
+        a = (own @ w["query"]) @ x.transpose(0, 2, 1)
+        a += self.mask
+        a -= a.max(axis=2, keepdims=True)
+        np.exp(a, out=a)
         a /= a.sum(axis=2, keepdims=True)
-        both = np.concatenate([own, a @ v], axis=2)
-        h = np.tanh(both @ w["up"])
-        logits = h @ w["out"] + w["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
-        return x, q, k, v, a, both, h, logits
+        both = np.concatenate([own, a @ x], axis=2)
+        h = both.reshape(-1, 2 * WIDTH) @ w["up"]
+        h /= 1 + np.abs(h)  # within -1 and 1, so that no exponential of the logits overflows
+        logits = h @ w["out"]
+        logits += w["bias"]
+        return x, a, both, h, logits
 
     def log10(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """log10 probability of each target, 0 where there is none."""
@@ -85,32 +89,30 @@ class AttentionModel:
         for at in range(0, len(inputs), 512):
             logits = self._forward(inputs[at : at + 512])[-1]
             target = np.maximum(targets[at : at + 512], 0)
-            own = np.take_along_axis(logits, self.classes[target][:, :, None], 2)[:, :, 0]
-            found[at : at + 512] = own + self.within[target] - np.log(np.exp(logits).sum(axis=2))
+            own = logits[np.arange(len(logits)), self.classes[target].ravel()]
+            whole = np.log(np.exp(logits, out=logits).sum(axis=1))
+            found[at : at + 512] = (own - whole).reshape(target.shape) + self.within[target]
         return np.where(targets < 0, 0, found) / np.float32(np.log(10))
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        x, q, k, v, a, both, h, logits = self._forward(inputs)
-        known = targets >= 0
+        x, a, both, h, logits = self._forward(inputs)
+        known = (targets >= 0).ravel()
         g = np.exp(logits)
-        g /= g.sum(axis=2, keepdims=True)
-        np.put_along_axis(g, c := self.classes[np.maximum(targets, 0)][:, :, None], np.take_along_axis(g, c, 2) - 1, 2)
-        g *= known[:, :, None] / np.float32(max(1, known.sum()))
-
-        def outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
-
-        grads = {"out": outer(h, g), "bias": g.sum(axis=(0, 1))}
-        dh = (g @ w["out"].T) * (1 - h * h)
-        grads["up"] = outer(both, dh)
-        dboth = dh @ w["up"].T
+        g /= g.sum(axis=1, keepdims=True)
+        g[np.arange(len(g)), self.classes[np.maximum(targets, 0)].ravel()] -= 1
+        g *= known[:, None] / np.float32(max(1, known.sum()))
+        flat, own = both.reshape(-1, 2 * WIDTH), x[:, STRIDE:]
+        grads = {"out": h.T @ g, "bias": g.sum(axis=0)}
+        dh = (g @ w["out"].T) * (1 - np.abs(h)) ** 2
+        grads["up"] = flat.T @ dh
+        dboth = (dh @ w["up"].T).reshape(both.shape)
         dread = dboth[:, :, WIDTH:]
-        da = dread @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dread
-        grads |= {"query": outer(x[:, STRIDE:], dq), "key": outer(x, dk), "value": outer(x, dv)}
-        dx = dk @ w["key"].T + dv @ w["value"].T
+        da = dread @ x.transpose(0, 2, 1)
+        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+        dq = ds @ x
+        grads["query"] = own.reshape(-1, WIDTH).T @ dq.reshape(-1, WIDTH)
+        dx = ds.transpose(0, 2, 1) @ (own @ w["query"]) + a.transpose(0, 2, 1) @ dread
         dx[:, STRIDE:] += dboth[:, :, :WIDTH] + dq @ w["query"].T
         grads["place"] = dx.sum(axis=0)
         grads["embed"] = np.zeros_like(w["embed"])
