@@ -11,6 +11,7 @@ from wxfact.functions import (
     parse_wall_clock,
     split_csv_line,
 )
+from wxfact.functions.times import standard_to_utc
 
 
 def _one(spark, rows, schema, expr):
@@ -79,3 +80,25 @@ def test_split_csv_line(spark):
 def test_casefold_trim(spark):
     out = _one(spark, [("  Lowmere Harbour CS ",), ("STRASSE",), ("straße",)], "s string", casefold_trim("s"))
     assert out == ["lowmere harbour cs", "strasse", "strasse"]
+
+
+def test_only_plain_numbers_are_read(spark):
+    cells = ["12.3F", "5d", "0x1p3", "NaN", "", " 7.5 ", "-.5", "1e2", None]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    got = [r.v for r in rows.select("i", parse_decimal("c").alias("v")).orderBy("i").collect()]
+    assert got == [None] * 5 + [7.5, -0.5, 100.0, None]
+
+
+def test_headers_with_empty_and_very_long_fields(spark):
+    lines = [",Date/Time (LST),Temp", '"' + "x" * 20_000 + '","a ""b"", c",', ""]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(lines)], "i int, c string")
+    got = [r.v for r in rows.select("i", split_csv_line("c").alias("v")).orderBy("i").collect()]
+    assert got == [["", "Date/Time (LST)", "Temp"], ["x" * 20_000, 'a "b", c', ""], [""]]
+
+
+def test_standard_time_has_no_clock_changes(spark):
+    cases = [("2024-06-01 12:00", "America/Toronto", "2024-06-01 17:00"), ("2024-03-10 02:30", "America/Toronto", "2024-03-10 07:30"),
+             ("2024-07-01 00:00", "America/St_Johns", "2024-07-01 03:30"), ("2024-07-01 00:00", "America/Regina", "2024-07-01 06:00")]
+    rows = spark.createDataFrame(cases, "wall string, zone string, utc string")
+    got = rows.select("utc", F.date_format(standard_to_utc(F.col("wall").cast("timestamp_ntz"), "zone"), "yyyy-MM-dd HH:mm").alias("v"))
+    assert all(r.utc == r.v for r in got.collect())

@@ -99,3 +99,29 @@ def test_wide_solar_and_tolerant_fact_tables(spark, root, tmp_path):
     obs, solar = jobs.stage_observations(spark, root), jobs.stage_solar(spark, root)
     written = etl.write_tolerant_fact(obs, solar, str(tmp_path / "tolerant"))
     assert written.count() == jobs.tolerant_weather_fact(spark, root).count()
+
+
+def test_an_empty_first_window_does_not_stop_later_ones(spark, root, tmp_path):
+    table, landing = str(tmp_path / "quiet"), load_landing(spark, root)
+    early = dt.datetime(1990, 1, 1)
+    assert etl.incremental_observation_load(landing, table, None, early).count() == 0
+    assert same_bag(etl.incremental_observation_load(landing, table, early, None), jobs.stage_observations(spark, root))
+
+
+def test_merging_nothing_first_leaves_a_table_that_can_be_merged_into(spark, root, tmp_path):
+    staged = jobs.staged_observations_with_landing(load_landing(spark, root))
+    assert etl.merge_into_current(staged.limit(0), str(tmp_path / "calm")).count() == 0
+    merged = etl.merge_into_current(staged, str(tmp_path / "calm"))
+    assert same_bag(merged, jobs.upsert_latest_observations(spark, root))
+
+
+def test_current_fact_has_one_row_per_hour(spark, root, tmp_path):
+    fact = jobs.current_weather_fact(spark, root, str(tmp_path / "fact"))
+    assert fact.count() == fact.select("latitude", "longitude", "timestamp_utc").distinct().count() > 0
+    assert (tmp_path / "fact" / "reports").is_dir()
+
+
+def test_quarantine_counts_match_the_marked_rows(spark, root):
+    marked = [r.reasons for r in jobs.quarantine_observations(spark, root).collect()]
+    counts = {r.reason: r.rows for r in jobs.quarantine_counts(spark, root).collect()}
+    assert counts == {reason: sum(reason in (x or []) for x in marked) for reason in ("null_time", "null_location", "no_measure")}

@@ -102,3 +102,10 @@ def test_proximity_clusters_follow_chains(spark):
         if ((a1 - a2) ** 2 + (o1 - o2) ** 2) ** 0.5 <= 0.5:
             parent[find(s1)] = find(s2)
     assert len({find(s) for s in parent}) == len({c for c, _ in got.values()})
+
+
+def test_off_hour_readings_keep_the_grid_and_split_episodes(spark):
+    rows = [(1.0, 2.0, h(t), 5, 1, 1.0, 60.0, h(0)) for t in (10, 10.5, 12)]
+    filled = series.fill_hourly_gaps(current(spark, rows)).where("is_filled").collect()
+    assert [r.timestamp_utc for r in filled] == [h(11)]
+    assert sorted(r.hours for r in series.high_wind_episodes(current(spark, rows)).collect()) == [1, 1, 1]

@@ -3,13 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+
 
 def parse_decimal(text: Column | str) -> Column:
     """Read trimmed text as a double; empty, non-numeric, NaN or infinite text gives null.
 
-    Spark's cast already trims surrounding white space. NaN is turned into null
+    Only plain and exponent notation count as numbers: Spark's cast would also
+    read a type suffix ("12.3F") or a hexadecimal number. It trims surrounding white space. NaN is turned into null
     because Spark orders NaN above every number and treats it as equal to itself,
     which would raise false wind flags and join missing coordinates.
     """
-    value = F.col(text).try_cast("double") if isinstance(text, str) else text.try_cast("double")
+    text = F.col(text) if isinstance(text, str) else text
+    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 # One CSV field: double-quoted with "" escapes, or plain text up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so that a long quoted field needs no deep recursion.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +41,8 @@ def split_csv_line(line: Column | str) -> Column:
     quotes, then removes the surrounding quotes and undoubles inner quotes.
     """
     body = F.regexp_replace(_col(line), "^\ufeff", "")
-    raw = F.regexp_extract_all(body, F.lit(_CSV_FIELD), 1)
+    # A comma before the first field too: an empty first field must not swallow the next one.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_CSV_FIELD), 1)
 
     def unquote(field: Column) -> Column:
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)

@@ -67,6 +67,21 @@ def local_to_utc(wall: Column | str, zone: Column | str) -> Column:
     return F.when(ok, utc.cast("timestamp"))
 
 
+def standard_to_utc(wall: Column | str, zone: Column | str) -> Column:
+    """Read a wall-clock time as the zone's standard time, in summer too, and convert it to UTC.
+
+    Standard time is the smaller of the year's January and July offsets, so that
+    it holds on both hemispheres and no clock change loses or repeats an hour.
+    """
+    wall, zone = _col(wall), _col(zone)
+
+    def behind(month: int) -> Column:
+        start = F.make_timestamp_ntz(F.year(wall), F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        return F.convert_timezone(zone, F.lit("UTC"), start) - start
+
+    return (wall + F.greatest(behind(1), behind(7))).cast("timestamp")
+
+
 def zone_rule_null(wall: Column | str, zone: Column | str) -> Column:
     """True when the wall-clock time is readable but falls in a clock-change gap or overlap."""
     wall = _col(wall)

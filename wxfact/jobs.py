@@ -77,6 +77,19 @@ def stage_observations(spark: SparkSession, root: str) -> DataFrame:
     return staged_observations(load_landing(spark, root))
 
 
+def stage_observations_standard_time(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Typed observation rows whose times are read as standard time all year, as the feed delivers them.
+
+    Replaces the staged table at ``table`` and returns it.
+    """
+    landing = load_landing(spark, root)
+    lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
+    staged = staging.type_observation_lines(lines, standard=True).select(*staging.OBS_COLUMNS)
+    table = table or scratch_path(spark, "staged_standard_time")
+    staged.write.mode("overwrite").parquet(table)
+    return spark.read.schema(staged.schema).parquet(table)
+
+
 def stage_solar(spark: SparkSession, root: str) -> DataFrame:
     """Typed hourly irradiance rows, one per valid document and hour key."""
     return staged_solar(load_landing(spark, root))
@@ -92,6 +105,22 @@ def build_weather_fact(spark: SparkSession, root: str) -> DataFrame:
     return _fact(spark, root)
 
 
+def current_weather_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The fact table from current readings only, so that months fetched again don't inflate totals.
+
+    The latest landing wins for each observed hour, the latest document for each
+    solar hour. Writes the table and its five reports below ``out``.
+    """
+    landing = load_landing(spark, root)
+    out = out or scratch_path(spark, "current_fact")
+    newest = F.max_by(F.struct("ghi_wm2", "dni_wm2", "dif_wm2"), F.struct("fetched_at", "doc_id")).alias("v")
+    solar = staging.stage_solar_with_fetch(landing.solar_docs).where("timestamp_utc is not null")
+    solar = solar.groupBy("latitude", "longitude", "timestamp_utc").agg(newest).select("*", "v.*").drop("v")
+    fact = etl.write_fact(current_observations(landing), solar, f"{out}/weather_fact")
+    export.export_report_csv(fact, f"{out}/reports")
+    return fact
+
+
 def mean_temperature_baseline(spark: SparkSession, root: str) -> DataFrame:
     """The single temperature baseline the fact anomalies subtract."""
     return fact_ops.mean_temperature(stage_observations(spark, root))
@@ -241,6 +270,15 @@ def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine_observations(stage_observations(spark, root))
 
 
+def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that break each quarantine rule; a row that breaks two counts under both."""
+    marked = quarantine_observations(spark, root)
+    rules = ("null_time", "null_location", "no_measure")
+    counts = marked.agg(*[F.count_if(F.array_contains("reasons", rule)).alias(rule) for rule in rules])
+    pairs = [F.struct(F.lit(rule).alias("reason"), F.col(rule).alias("rows")) for rule in rules]
+    return counts.select(F.inline(F.array(*pairs)))
+
+
 def dst_null_times(spark: SparkSession, root: str) -> DataFrame:
     """Readable local times skipped or repeated by a clock change, per station and date."""
     landing = load_landing(spark, root)
@@ -425,7 +463,7 @@ def reload_clean_csv(spark: SparkSession, root: str, out: str | None = None, sol
     the observation rows are returned.
     """
     out = out or scratch_path(spark, "clean")
-    export_clean_csv(spark, root, out).collect()
+    export_clean_csv(spark, root, out)
     obs, solar = export.read_clean_csv(spark, out)
     solar.write.mode("overwrite").parquet(solar_table or f"{out.rstrip('/')}/staged_solar")
     return obs

@@ -34,17 +34,23 @@ FACT_COLUMNS = [
 ]
 
 
+def _exact_mean(value: str) -> Column:
+    """Mean from a sum of decimals, so that no order of adding changes its last digits."""
+    total = F.sum(F.col(value).try_cast("decimal(28,10)")).cast("double")
+    return F.when(F.count(value) > 0, total / F.count(value))
+
+
 def mean_temperature(obs: DataFrame) -> DataFrame:
     """One row: ``baseline``, the mean of all non-null ``air_temp_c``, and ``n_values``."""
     return obs.agg(
-        F.avg("air_temp_c").alias("baseline"),
+        _exact_mean("air_temp_c").alias("baseline"),
         F.count("air_temp_c").alias("n_values"),
     )
 
 
 def baseline_value(obs: DataFrame) -> Column:
     """The global temperature baseline as a scalar-subquery column."""
-    return obs.agg(F.avg("air_temp_c")).scalar()
+    return obs.agg(_exact_mean("air_temp_c")).scalar()
 
 
 def high_wind_flag(wind: Column | str = "wind_speed_kmh", threshold: float = HIGH_WIND_KMH) -> Column:

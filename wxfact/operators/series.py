@@ -24,8 +24,9 @@ def fill_hourly_gaps(current: DataFrame, method: str = "none") -> DataFrame:
 
     Added rows have ``is_filled`` true and null measures under ``method='none'``;
     under ``'forward'`` each measure takes the latest earlier non-null value of
-    the location. Existing rows are never changed. Missing hours are generated
-    from each row to its successor, so no calendar table is joined.
+    the location. Existing rows are never changed. Hours are counted from the
+    location's first reading; the missing ones are generated between each row and
+    its successor, so no calendar table is joined.
     """
     if method not in ("none", "forward"):
         raise ValueError("method must be 'none' or 'forward'")
@@ -33,7 +34,8 @@ def fill_hourly_gaps(current: DataFrame, method: str = "none") -> DataFrame:
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     base = current.select(*LOCATION, "timestamp_utc", "air_temp_c", "wind_speed_kmh").withColumns(
         {
-            "next_ts": F.lead("timestamp_utc").over(w),
+            "first_us": F.first(F.unix_micros("timestamp_utc")).over(so_far),
+            "next_us": F.lead(F.unix_micros("timestamp_utc")).over(w),
             "carry_temp": F.last("air_temp_c", ignorenulls=True).over(so_far),
             "carry_wind": F.last("wind_speed_kmh", ignorenulls=True).over(so_far),
         }
@@ -41,18 +43,20 @@ def fill_hourly_gaps(current: DataFrame, method: str = "none") -> DataFrame:
     existing = base.select(
         *LOCATION, "timestamp_utc", "air_temp_c", "wind_speed_kmh", F.lit(False).alias("is_filled")
     )
-    one_hour = F.expr("INTERVAL 1 HOUR")
-    first_missing = F.col("timestamp_utc") + one_hour
-    gaps = base.where(F.col("next_ts") > first_missing)
+    here = F.unix_micros("timestamp_utc") - F.col("first_us")
+    first_missing = F.floor(here / HOUR_US) + 1
+    last_missing = F.ceil((F.col("next_us") - F.col("first_us")) / HOUR_US) - 1
+    gaps = base.where(last_missing >= first_missing)
     forward = method == "forward"
     filled = gaps.select(
         *LOCATION,
-        F.explode(F.sequence(first_missing, F.col("next_ts") - one_hour, one_hour)).alias("timestamp_utc"),
+        F.explode(F.sequence(first_missing, last_missing)).alias("hour"),
+        "first_us",
         (F.col("carry_temp") if forward else F.lit(None).cast("double")).alias("air_temp_c"),
         (F.col("carry_wind") if forward else F.lit(None).cast("double")).alias("wind_speed_kmh"),
         F.lit(True).alias("is_filled"),
-    )
-    return existing.unionByName(filled)
+    ).withColumn("timestamp_utc", F.timestamp_micros(F.col("first_us") + F.col("hour") * HOUR_US))
+    return existing.unionByName(filled.select(*existing.columns))
 
 
 def interpolate_temperature_gaps(filled: DataFrame, max_gap_hours: int = 6) -> DataFrame:
@@ -92,8 +96,7 @@ def interpolate_temperature_gaps(filled: DataFrame, max_gap_hours: int = 6) -> D
 def high_wind_episodes(current: DataFrame, threshold: float = HIGH_WIND_KMH) -> DataFrame:
     """Runs of consecutive high-wind hours per station, with start, end, length and peak.
 
-    Hours one hour apart share ``time - rank * 1 hour``, the usual
-    gaps-and-islands key, so each run becomes one group.
+    A run starts where the reading before is not exactly one hour earlier.
     """
     high = (
         current.where(F.col("wind_speed_kmh") >= threshold)
@@ -101,9 +104,11 @@ def high_wind_episodes(current: DataFrame, threshold: float = HIGH_WIND_KMH) ->
         .agg(F.max("wind_speed_kmh").alias("peak"))
     )
     w = Window.partitionBy("station_id").orderBy("timestamp_utc")
-    island = F.unix_micros("timestamp_utc") - F.row_number().over(w) * F.lit(HOUR_US)
+    since = F.unix_micros("timestamp_utc") - F.lag(F.unix_micros("timestamp_utc")).over(w)
+    starts = F.coalesce(since != HOUR_US, F.lit(True)).cast("int")
     return (
-        high.withColumn("island", island)
+        high.withColumn("starts", starts)
+        .withColumn("island", F.sum("starts").over(w))
         .groupBy("station_id", "island")
         .agg(
             F.min("timestamp_utc").alias("start_utc"),

@@ -19,7 +19,7 @@ from wxfact.constants import (
     SOLAR_FILL_VALUE,
 )
 from wxfact.functions.numbers import parse_decimal
-from wxfact.functions.times import local_to_utc, parse_hour_key, parse_wall_clock
+from wxfact.functions.times import local_to_utc, parse_hour_key, parse_wall_clock, standard_to_utc
 from wxfact.operators.partitioning import spread
 from wxfact.schemas import SOLAR_DOCUMENT
 
@@ -44,20 +44,21 @@ def observation_lines(obs_rows: DataFrame, obs_files: DataFrame, stations: DataF
     return spread(obs_rows, "file_id").join(files, "file_id", "left").join(zones, "station_id", "left")
 
 
-def type_observation_lines(lines: DataFrame, zone: str | None = None) -> DataFrame:
+def type_observation_lines(lines: DataFrame, zone: str | None = None, standard: bool = False) -> DataFrame:
     """Typed staged columns from raw observation lines (see ``observation_lines``).
 
     Local times are read in each station's ``tz_name``, or in ``zone`` for all
     rows when given (an IANA name or a fixed offset such as ``-05:00``, which
-    reads the times as true standard time). ``landed_at`` is kept after the
-    staged columns.
+    reads the times as true standard time). ``standard`` reads them as each
+    station's standard time all year. ``landed_at`` is kept after the staged
+    columns.
     """
     wall = parse_wall_clock("date_time_lst")
     zone_col = F.lit(zone) if zone is not None else F.col("tz_name")
     staged = [
         F.col("station_id").cast("long").alias("station_id"),
         F.col("file_id").cast("long").alias("file_id"),
-        local_to_utc(wall, zone_col).alias("timestamp_utc"),
+        (standard_to_utc if standard else local_to_utc)(wall, zone_col).alias("timestamp_utc"),
         parse_decimal("latitude_y").alias("latitude"),
         parse_decimal("longitude_x").alias("longitude"),
         parse_decimal("temp_c").alias("air_temp_c"),

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxfact.functions.times import utc_month
 from wxfact.operators import fact as fact_ops
@@ -144,22 +146,23 @@ def incremental_observation_load(landing: Landing, table_path: str, after=None,
     """Append the staged rows of files landed in ``(after, until]`` to the table at ``table_path``.
 
     The table is partitioned by ``load_window`` and written with dynamic
-    partition overwrite, and a ledger of the window's file ids is written the
-    same way. Repeating or resuming a window rewrites only that window's
-    partition, so its rows are never doubled; files already recorded under
-    another window are skipped, so overlapping windows load a file once.
+    partition overwrite. Repeating or resuming a window rewrites only that
+    window's partition, so its rows are never doubled. Files whose rows lie in
+    the table under another window are skipped, so overlapping windows load a
+    file once; the table itself is the only record of that.
     Returns the staged rows of the files this window holds.
     """
     spark = landing.obs_files.sparkSession
     window = load_window(after, until)
-    ledger_path = table_path.rstrip("/") + "_ledger"
+    columns = staging.stage_observations(landing.obs_rows, landing.obs_files, landing.stations).schema
+    table = spark.read.schema(T.StructType([*columns, T.StructField("load_window", T.StringType())]))
     in_window = landing.obs_files
     if after is not None:
         in_window = in_window.where(F.col("landed_at") > F.lit(after))
     if until is not None:
         in_window = in_window.where(F.col("landed_at") <= F.lit(until))
     try:
-        earlier = spark.read.parquet(ledger_path).where(F.col("load_window") != window).select("file_id")
+        earlier = table.parquet(table_path).where(F.col("load_window") != window).select("file_id").distinct()
         earlier = earlier.checkpoint(eager=True)
         in_window = in_window.join(earlier, "file_id", "left_anti")
     except Exception as exc:
@@ -172,14 +175,7 @@ def incremental_observation_load(landing: Landing, table_path: str, after=None,
     staged.withColumn("load_window", F.lit(window)).write.mode("overwrite").options(**dynamic).partitionBy(
         "load_window"
     ).parquet(table_path)
-    files.select("file_id", "landed_at", F.lit(window).alias("load_window")).write.mode("overwrite").options(
-        **dynamic
-    ).partitionBy("load_window").parquet(ledger_path)
-    return (
-        spark.read.parquet(table_path)
-        .where(F.col("load_window") == window)
-        .select(*staging.OBS_COLUMNS)
-    )
+    return table.parquet(table_path).where(F.col("load_window") == window).select(*staging.OBS_COLUMNS)
 
 
 def merge_into_current(incoming_with_landing: DataFrame, table_path: str) -> DataFrame:
@@ -197,8 +193,14 @@ def merge_into_current(incoming_with_landing: DataFrame, table_path: str) -> Dat
     incoming = latest_observations(incoming_with_landing).withColumn("month", month).checkpoint(eager=True)
     # At most one entry per calendar month of the incoming rows.
     months = [r.month for r in incoming.select("month").distinct().collect()]
+    schema = incoming.select(*CURRENT_COLUMNS, "month").schema
+    if not months:  # nothing to write: the table stays as it is, or empty if there is none yet
+        try:
+            return spark.read.schema(schema).parquet(table_path).select(*CURRENT_COLUMNS)
+        except AnalysisException:
+            return incoming.select(*CURRENT_COLUMNS)
     try:
-        stored = spark.read.parquet(table_path).where(F.col("month").isin(months))
+        stored = spark.read.schema(schema).parquet(table_path).where(F.col("month").isin(months))
         merged = latest_observations(
             stored.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS))
         ).withColumn("month", month)

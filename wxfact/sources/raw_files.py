@@ -46,7 +46,11 @@ def _path_id(path_col: str = "path"):
 
 
 def scan_observation_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read every ``*.csv`` below ``folder``: returns (obs_files, obs_rows) in landing shape."""
+    """Read every ``*.csv`` below ``folder``: returns (obs_files, obs_rows) in landing shape.
+
+    A name like ``<station_id>_<yyyyMMdd>.csv`` gives the station and the date;
+    what a name lacks stays null.
+    """
     whole = (
         spark.read.option("pathGlobFilter", "*.csv")
         .text(folder, wholetext=True)
@@ -60,18 +64,17 @@ def scan_observation_files(spark: SparkSession, folder: str) -> tuple[DataFrame,
             ),
         )
     )
-    stem = F.regexp_extract("file_name", r"^(\d+)_(\d{8})\.csv$", 0)
     files = whole.select(
         _path_id().alias("file_id"),
-        F.regexp_extract("file_name", r"^(\d+)_", 1).try_cast("long").alias("station_id"),
-        F.try_to_date(F.regexp_extract("file_name", r"_(\d{8})\.csv$", 1), "yyyyMMdd").alias("request_date"),
+        F.regexp_extract("file_name", r"^(\d+)_\d{8}\.csv$", 1).try_cast("long").alias("station_id"),
+        F.try_to_date(F.regexp_extract("file_name", r"(?:^|_)(\d{8})\.csv$", 1), "yyyyMMdd").alias("request_date"),
         "file_name",
         "landed_at",
         F.lit(None).cast("int").alias("http_status"),
         F.col("byte_size").cast("long").alias("byte_size"),
         "header",
         "path",
-    ).where(stem != "")
+    )
     files = files.checkpoint(eager=True)
     layouts = [r.header for r in files.where(F.col("header").isNotNull()).select("header").distinct().collect()]
     parts = []
