@@ -102,3 +102,16 @@ def test_standard_time_has_no_clock_changes(spark):
     rows = spark.createDataFrame(cases, "wall string, zone string, utc string")
     got = rows.select("utc", F.date_format(standard_to_utc(F.col("wall").cast("timestamp_ntz"), "zone"), "yyyy-MM-dd HH:mm").alias("v"))
     assert all(r.utc == r.v for r in got.collect())
+
+
+def test_two_hour_clock_change_repeats_two_hours(spark):
+    walls = ["1988-10-29 21:59", "1988-10-29 22:01", "1988-10-29 23:00", "1988-10-30 00:01", "2024-11-03 01:30", "2024-03-10 02:30"]
+    df = spark.createDataFrame([(w,) for w in walls], "w string")
+    got = df.select("w", local_to_utc(parse_wall_clock("w"), F.lit("America/St_Johns")).isNull().alias("none")).collect()
+    assert {r.w for r in got if r.none} == {"1988-10-29 22:01", "1988-10-29 23:00", "2024-11-03 01:30", "2024-03-10 02:30"}
+
+
+def test_case_folding(spark):
+    pairs = [("Straße", "STRASSE", True), ("ΣΑΣ", "σας", True), ("É", "e", False), ("ı", "i", False)]
+    df = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    assert df.where((casefold_trim("a") == casefold_trim("b")) != F.col("same")).count() == 0

@@ -91,7 +91,9 @@ def test_forecast_beats_a_constant(spark):
             model_rows.append((ts, 45.0, -75.0, 5.0 + level / 100))
     fact = spark.createDataFrame(fact_rows, "timestamp_utc timestamp, latitude double, longitude double, solar_score double, ghi_wm2 double")
     wide = spark.createDataFrame(model_rows, "timestamp_utc timestamp, latitude double, longitude double, t2m_c double")
-    out = forecast.solar_score_forecast(fact, wide).where("held_out").collect()
+    *out, ahead = forecast.solar_score_forecast(fact, wide).where("held_out").orderBy("day").collect()
+    assert ahead.day == (START + dt.timedelta(days=120)).date()  # the day after the last one is forecast too
+    assert ahead.actual_avg_solar_score is None and ahead.predicted_avg_solar_score > 0
     actual = [r.actual_avg_solar_score for r in out]
     mean = sum(actual) / len(actual)
     model_rmse = math.sqrt(sum((r.predicted_avg_solar_score - r.actual_avg_solar_score) ** 2 for r in out) / len(out))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.landing_rows import DOCS, FILES, ROWS
 from wxfact.functions.text import split_csv_line
+from wxfact.sources import raw_files
 from wxfact.sources.raw_files import RAW_OBS_COLUMNS, scan_observation_files, scan_solar_documents
 
 FIELDS = list(RAW_OBS_COLUMNS.values())
@@ -67,3 +68,29 @@ def test_scan_solar_documents(spark, tmp_path):
     assert docs["7_20240601_20240630.json"].point_id == 7
     assert docs["7_20240601_20240630.json"].body == DOCS[0][-1]
     assert str(docs["9_20240601_20240630.json"].window_end) == "2024-06-30"
+
+
+def test_lines_bind_to_their_own_header(spark):
+    # Made-up files: reordered columns, a byte order mark, CRLF and blank lines, a line cut short, and no rows at all.
+    files = [
+        (1, "20240101.csv", '﻿"Temp (°C)","Station Name","Other"\r\n"1.5","A, ""B""","x"\r\n\r\n"2.5","CUT, HE'),
+        (2, "7_20240101.csv", "Station Name,Date/Time (LST)\nC,,\n,2024-01-01 00:00\n"),
+        (3, "20240102.csv", "<html>\n<p>,Weather</p>\n"),
+        (4, "20240103.csv", ""),
+        (5, "solar_202402.json", '{"a":\n1}'),
+    ]
+    raw = spark.createDataFrame(files, "raw_id long, file_name string, content string")
+    rows = raw_files.observation_rows(raw).select("file_id", "line_no", "station_name", "temp_c", "date_time_lst", "weather")
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, 2, 'A, "B"', "1.5", None, None),
+        (1, 4, "CUT, HE", "2.5", None, None),
+        (2, 2, "C", None, "", None),
+        (2, 3, "", None, "2024-01-01 00:00", None),
+    ]
+    landed = {r.file_id: r for r in raw_files.observation_files(raw).collect()}
+    assert {i: (r.station_id, str(r.request_date)) for i, r in landed.items()} == {
+        1: (None, "2024-01-01"), 2: (7, "2024-01-01"), 3: (None, "2024-01-02"), 4: (None, "2024-01-03"),
+    }
+    assert landed[4].header is None and landed[4].byte_size == 0
+    (doc,) = raw_files.solar_documents(raw).collect()
+    assert (doc.doc_id, str(doc.window_start), str(doc.window_end), doc.body) == (5, "2024-02-01", "2024-02-29", files[4][2])

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.landing_rows import frames
 from wxfact.operators import staging
+from wxfact.operators.quality import solar_document_findings
 
 
 def june1(hour):
@@ -68,3 +69,14 @@ def test_fixed_zone_override(spark):
     staged = staging.stage_observations(rows, files, stations, zone="-05:00")
     first = staged.where((F.col("file_id") == 100) & (F.col("air_temp_c") == 20.0)).first()
     assert first.timestamp_utc == june1(5)  # 00:00 standard time is 05:00 UTC
+
+
+def test_one_odd_part_does_not_void_a_solar_document(spark):
+    # Made-up bodies: a parameter without hours, a text coordinate, and text after the closing brace.
+    hours = '"ALLSKY_SFC_SW_DWN": {"2024060100": 5.0}'
+    good = '{"geometry": {"coordinates": [1, 2, "high"]}, "properties": {"parameter": {%s, "T2M": "n/a"}}}' % hours
+    bodies = [(1, good), (2, good + " more"), (3, good + good), (4, good.replace("[1, 2", '[1, "x"'))]
+    docs = spark.createDataFrame([(i, 9, "f", 200, b) for i, b in bodies], "doc_id long, point_id long, file_name string, http_status int, body string")
+    assert [(r.doc_id, r.latitude, r.longitude, r.ghi_wm2) for r in staging.stage_solar(docs).collect()] == [(1, 2.0, 1.0, 5.0)]
+    found = {(r.doc_id, r.check) for r in solar_document_findings(docs).where("check <> 'missing_parameter'").collect()}
+    assert found == {(2, "not_json"), (3, "not_json"), (4, "no_coordinates")}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 # One CSV field: double-quoted with "" escapes, or plain text up to the next comma.
+# A quote that is never closed, as in a line cut short, holds all that follows.
 # Possessive, so that a long quoted field needs no deep recursion.
-_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*|$)|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -28,10 +29,13 @@ def strip_blanks(text: Column | str) -> Column:
 def casefold_trim(text: Column | str) -> Column:
     """Trimmed text in a case-insensitive form; accents are kept.
 
-    Lower-casing handles almost every letter; the German sharp s, which Unicode
-    case folding expands to 'ss', is expanded explicitly.
+    Upper-casing first joins letters that share a capital, such as the two Greek
+    sigmas, as Unicode case folding does. Folding also expands the German sharp s
+    and keeps the dotless i apart from the i that its capital stands for.
     """
-    return F.replace(F.lower(strip_space(text)), F.lit("ß"), F.lit("ss"))
+    parts = F.split(strip_space(text), "ı", -1)
+    folded = F.array_join(F.transform(parts, lambda part: F.lower(F.upper(part))), "ı")
+    return F.replace(folded, F.lit("ß"), F.lit("ss"))
 
 
 def split_csv_line(line: Column | str) -> Column:
@@ -45,8 +49,8 @@ def split_csv_line(line: Column | str) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_CSV_FIELD), 1)
 
     def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        # Of the quotes after the first, doubled ones are text and a single one ends the quoted part.
+        inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field)), '"("?)', "$1")
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     return F.transform(raw, unquote)

@@ -19,10 +19,6 @@ WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm[:ss]"
 HOUR_KEY_PATTERN = r"^\d{10}$"
 HOUR_KEY_FORMAT = "yyyyMMddHH"
 
-# Clock shifts tested when deciding whether a local time occurs twice.
-_SHIFTS = ["INTERVAL 30 MINUTES", "INTERVAL 1 HOUR"]
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -52,8 +48,9 @@ def local_to_utc(wall: Column | str, zone: Column | str) -> Column:
     A time that does not exist (skipped by a spring clock change) or occurs
     twice (repeated by an autumn change) gives null: Spark would silently shift
     the first forward and resolve the second to its earlier instant. So the
-    time exists when the instant converts back to the same wall time, and it is
-    unique when no later instant, one shift after it, shows the same wall time.
+    time exists when the instant converts back to the same wall time. The zone's
+    offset a day later gives the only other instant that can show the same wall
+    time, however far the clocks move.
     """
     wall, zone = _col(wall), _col(zone)
     utc = F.convert_timezone(zone, F.lit("UTC"), wall)
@@ -61,10 +58,10 @@ def local_to_utc(wall: Column | str, zone: Column | str) -> Column:
     def back(instant: Column) -> Column:
         return F.convert_timezone(F.lit("UTC"), zone, instant)
 
-    ok = back(utc) == wall
-    for shift in _SHIFTS:
-        ok = ok & (back(utc + F.expr(shift)) != wall)
-    return F.when(ok, utc.cast("timestamp"))
+    day = F.expr("INTERVAL 1 DAY")
+    moved = back(utc + day) - (wall + day)
+    once = (moved == F.expr("INTERVAL 0 SECOND")) | (back(utc - moved) != wall)
+    return F.when((back(utc) == wall) & once, utc.cast("timestamp"))
 
 
 def standard_to_utc(wall: Column | str, zone: Column | str) -> Column:

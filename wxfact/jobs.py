@@ -1,9 +1,10 @@
 """Named jobs over a landing folder: each takes ``(spark, root)`` and returns a DataFrame.
 
 ``root`` is a folder holding the landing tables (see ``wxfact.sources.landing``).
-Jobs are lazy: nothing runs until the caller writes, counts or collects the
-result. Jobs that must write files take an output folder; by default they use
-a fresh folder below the cluster's shared checkpoint folder.
+Jobs that read the staged or fact tables compute those first, when called; their
+own result is computed when the caller writes, counts or collects it. Jobs that
+write files take an output folder; by default they use a fresh folder below the
+cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from wxfact.operators.manifest import DEFAULT_DAYS, DEFAULT_END
 from wxfact.operators.partitioning import materialize
 from wxfact.plans import etl, export
 from wxfact.session import scratch_path
-from wxfact.sources.landing import Landing, load_landing
+from wxfact.sources import raw_files
+from wxfact.sources.landing import Landing, load_landing, table_path
 
 
 # --------------------------------------------------------------------------- shared inputs
@@ -121,6 +123,12 @@ def current_weather_fact(spark: SparkSession, root: str, out: str | None = None)
     return fact
 
 
+def fact_join_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, how many observations reach the fact table and why the others drop out."""
+    landing = load_landing(spark, root)
+    return fact_ops.join_audit(staged_for_analysis(landing), materialize(staged_solar(landing)))
+
+
 def mean_temperature_baseline(spark: SparkSession, root: str) -> DataFrame:
     """The single temperature baseline the fact anomalies subtract."""
     return fact_ops.mean_temperature(stage_observations(spark, root))
@@ -222,6 +230,32 @@ def range_request_manifest(
     return manifest.range_request_manifest(load_landing(spark, root).solar_points, end, days, parameters)
 
 
+def backfill_request_manifest(
+    spark: SparkSession, root: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 12, 1)
+) -> DataFrame:
+    """Station months and solar point months without data, to be requested again."""
+    landing = load_landing(spark, root)
+    return manifest.backfill_request_manifest(landing, staged_solar(landing), first, last)
+
+
+# --------------------------------------------------------------------------- raw files
+
+
+def raw_file_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Read an archive of whole downloaded files, the table ``raw_files``, into landing tables below ``out``.
+
+    Returns the observation rows; ``raw_files.read_folder`` makes such an archive
+    from a folder of files.
+    """
+    raw = spark.read.parquet(table_path(root, "raw_files"))
+    out = out or scratch_path(spark, "landing")
+    raw_files.observation_files(raw).write.mode("overwrite").parquet(table_path(out, "obs_files"))
+    raw_files.solar_documents(raw).write.mode("overwrite").parquet(table_path(out, "solar_docs"))
+    rows = raw_files.observation_rows(raw)
+    rows.write.mode("overwrite").parquet(table_path(out, "obs_rows"))
+    return spark.read.schema(rows.schema).parquet(table_path(out, "obs_rows"))
+
+
 # --------------------------------------------------------------------------- quality
 
 
@@ -306,6 +340,12 @@ def upsert_latest_observations(spark: SparkSession, root: str) -> DataFrame:
     return current_observations(load_landing(spark, root))
 
 
+def observation_version_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every version of each hourly reading with the time it was valid, written to ``table``."""
+    history = latest.version_history(staged_for_analysis(load_landing(spark, root), with_landing=True))
+    return etl.write_month_partitioned(history, table or scratch_path(spark, "observation_history"))
+
+
 def fill_hourly_gaps(spark: SparkSession, root: str, method: str = "none") -> DataFrame:
     """Each location's hourly series completed with marked filler rows."""
     return series.fill_hourly_gaps(upsert_latest_observations(spark, root), method)

@@ -1,9 +1,8 @@
 """Next-day mean solar score per location, by linear regression on past days.
 
-Features for a target day: the location's mean score on the day before, its
-mean over the seven days before, the time of year, and the feed's modelled
-mean temperature for the target day at that location (a forecast input the
-solar feed provides in advance).
+Features for a target day, all known on the day before: the location's mean score
+on that day and over the last seven days, the feed's modelled mean temperature of
+that day at that location, and the time of year.
 """
 
 from __future__ import annotations
@@ -24,12 +23,17 @@ FEATURES = [
 
 
 def forecast_features(fact: DataFrame, model_wide: DataFrame) -> DataFrame:
-    """One row per location and day with the day's mean score and the features known the day before."""
+    """One row per location and day with the day's mean score and the features known the day before.
+
+    The day after each location's last one is there too, without a score.
+    """
     daily = fact.groupBy(*LOCATION, F.to_date("timestamp_utc").alias("day")).agg(
         F.avg("solar_score").alias("score")
     )
+    ahead = daily.groupBy(*LOCATION).agg(F.date_add(F.max("day"), 1).alias("day"), F.lit(None).cast("double").alias("score"))
+    daily = daily.unionByName(ahead)
     t2m = model_wide.where(F.col("t2m_c").isNotNull()).groupBy(
-        *LOCATION, F.to_date("timestamp_utc").alias("day")
+        *LOCATION, F.date_add(F.to_date("timestamp_utc"), 1).alias("day")
     ).agg(F.avg("t2m_c").alias("t2m_day"))
     d = F.unix_date("day")
     w = Window.partitionBy(*LOCATION).orderBy(d)
@@ -47,7 +51,7 @@ def forecast_features(fact: DataFrame, model_wide: DataFrame) -> DataFrame:
 
 
 def solar_score_forecast(fact: DataFrame, model_wide: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Fit on the earliest ``train_share`` of days and predict every location-day.
+    """Fit on the earliest ``train_share`` of days and predict every location-day and the day after the last.
 
     Returns latitude, longitude, day, the predicted mean score, the actual one
     (null when the day has no score) and whether the day is held out.

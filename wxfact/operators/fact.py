@@ -100,3 +100,36 @@ def derive_fact_columns(joined: DataFrame, baseline: Column, extra: list[str] |
 def build_fact(obs: DataFrame, solar: DataFrame) -> DataFrame:
     """Fact rows from staged observations and staged solar rows."""
     return derive_fact_columns(join_observations_solar(obs, solar), baseline_value(obs))
+
+
+def join_audit(obs: DataFrame, solar: DataFrame) -> DataFrame:
+    """Per station, how many observations reach the fact table and why the others don't.
+
+    Each staged row counts once: as lacking a key column, as being where no solar
+    row is, as having solar rows there but not for its hour, or as matched.
+    ``fact_rows`` counts a matched row once for each of its solar partners.
+    Repeated keys are counted before the join, so a station fetched many times
+    is no heavier than others.
+    """
+    place = ["latitude", "longitude"]
+    rows = obs.groupBy("station_id", *KEY).agg(F.count("*").alias("n"))
+    partners = complete_keys(solar).groupBy(*KEY).agg(F.count("*").alias("partners"))
+    places = complete_keys(solar, place).select(*place, F.lit(True).alias("known")).distinct()
+    joined = rows.join(partners, KEY, "left").join(places, place, "left")
+    no_key = F.col("latitude").isNull() | F.col("longitude").isNull() | F.col("timestamp_utc").isNull()
+    reached = (
+        F.when(no_key, "null_key_rows")
+        .when(F.col("known").isNull(), "no_location_rows")
+        .when(F.col("partners").isNull(), "no_hour_rows")
+        .otherwise("matched_rows")
+    )
+    classes = ("null_key_rows", "no_location_rows", "no_hour_rows", "matched_rows")
+    return (
+        joined.withColumn("reached", reached)
+        .groupBy("station_id")
+        .agg(
+            F.sum("n").alias("staged_rows"),
+            *[F.sum(F.when(F.col("reached") == c, F.col("n")).otherwise(0)).alias(c) for c in classes],
+            F.sum(F.col("n") * F.coalesce("partners", F.lit(0))).alias("fact_rows"),
+        )
+    )

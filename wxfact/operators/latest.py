@@ -13,7 +13,7 @@ map task already reduces repeated keys before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxfact.schemas import KEY
@@ -75,3 +75,28 @@ def latest_solar(staged_with_fetch: DataFrame, values: list[str]) -> DataFrame:
         F.col("w.fetched_at").alias("fetched_at"),
         *[F.col(f"w.{v}").alias(v) for v in values],
     )
+
+
+def version_history(staged_with_landing: DataFrame) -> DataFrame:
+    """Every version of each location's hourly reading, with the time it was valid.
+
+    A version starts where a landing changes a measure and ends (``valid_to``)
+    where the next one starts; the last is open. The versions valid at an
+    instant are the current observations of that instant.
+    """
+    measures = ("air_temp_c", "wind_speed_kmh")
+    timed = staged_with_landing.dropna(subset=KEY)
+    reading = F.max(F.struct("file_id", *measures)).alias("r")
+    readings = timed.groupBy(*KEY, "landed_at").agg(reading).select(*KEY, "landed_at", "r.*")
+    by_landing = Window.partitionBy(*KEY).orderBy("landed_at")
+    changed = F.row_number().over(by_landing) == 1
+    for m in measures:
+        changed = changed | ~F.col(m).eqNullSafe(F.lag(m).over(by_landing))
+    versions = readings.withColumn("starts", changed).where("starts")
+    return versions.select(
+        *KEY,
+        *measures,
+        "file_id",
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(by_landing).alias("valid_to"),
+    )

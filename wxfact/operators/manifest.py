@@ -20,6 +20,7 @@ from wxfact.constants import (
     SOLAR_FORMAT,
     SOLAR_TIME_STANDARD,
 )
+from wxfact.sources.landing import Landing
 
 DEFAULT_END = dt.date(2024, 12, 31)
 DEFAULT_DAYS = 30
@@ -79,3 +80,49 @@ def range_request_manifest(
         "community", "format", "time_standard",
         F.concat(F.col("stem"), F.lit(".json")).alias("file_name"),
     )
+
+
+def _without_data(due: DataFrame, attempts: DataFrame, feed: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Months from ``first`` to ``last`` in which no attempt of a source brought data."""
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    wanted = due.select("source_id", F.explode(F.transform(months, lambda m: F.date_format(m, "yyyy-MM"))).alias("month"))
+    tried = attempts.groupBy("source_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("attempts"), F.max("at").alias("last_attempt"), F.bool_or("ok").alias("ok")
+    )
+    return (
+        wanted.join(tried, ["source_id", "month"], "left")
+        .where(~F.coalesce("ok", F.lit(False)))
+        .select(
+            F.lit(feed).alias("feed"),
+            "source_id",
+            "month",
+            F.when(F.col("attempts").isNull(), "never_landed").otherwise("no_data").alias("reason"),
+            F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+            "last_attempt",
+        )
+    )
+
+
+def backfill_request_manifest(
+    landing: Landing, staged_solar: DataFrame, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 12, 1)
+) -> DataFrame:
+    """Station months and solar point months that still have no data and must be requested again.
+
+    One attempt that brought rows is enough, whatever failed before or after it.
+    ``first`` and ``last`` are days in the first and last month.
+    """
+    first, last = first.replace(day=1), last.replace(day=1)
+
+    def outcome(files: DataFrame, rows: DataFrame, file_id: str, source: str, day: str, at: str) -> DataFrame:
+        filled = rows.select(file_id).distinct().withColumn("ok", F.lit(True))
+        return files.join(filled, file_id, "left").select(
+            F.col(source).alias("source_id"), F.col(day).alias("day"), F.col(at).alias("at"), "ok"
+        )
+
+    observed = outcome(landing.obs_files, landing.obs_rows, "file_id", "station_id", "request_date", "landed_at")
+    fetched = outcome(landing.solar_docs, staged_solar, "doc_id", "point_id", "window_start", "fetched_at")
+    stations = landing.stations.select(F.col("station_id").alias("source_id"))
+    points = landing.solar_points.select(F.col("point_id").alias("source_id"))
+    return _without_data(stations, observed, "observations", first, last).unionByName(
+        _without_data(points, fetched, "solar", first, last)
+    )

@@ -1,32 +1,8 @@
-"""Parallelism helpers."""
+"""How tables are joined and kept between steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count of a computed lookup table that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan yields fewer partitions than cores.
-
-    Per-row parsing (time zones, JSON) is CPU-bound. A large landing area is read
-    in thousands of splits and needs nothing, but a few big row groups would
-    leave most cores idle; hashing on the file or document id spreads whole
-    files evenly and pre-partitions the following join on that id.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # a remote session exposes no partition counts; keep the scan as it is
-    if partitions >= cores:
-        return df
-    return df.repartition(cores, *keys)
 
 
 def shuffled(df: DataFrame) -> DataFrame:
@@ -47,15 +23,3 @@ def materialize(df: DataFrame) -> DataFrame:
     the loss of an executor (unlike a local checkpoint or a cache).
     """
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize a lookup table, count it, and mark it for broadcast only if it is small.
-
-    Used for per-key aggregates (one row per station or location) joined back
-    to the rows they summarise. A broadcast join keeps a hot key's rows where
-    they are instead of shuffling them all into one partition; above the limit
-    the join stays a shuffle join, where adaptive execution splits skewed keys.
-    """
-    table = materialize(df)
-    return F.broadcast(table) if table.count() <= max_rows else table

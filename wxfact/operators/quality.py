@@ -16,7 +16,7 @@ from wxfact.functions.numbers import parse_decimal
 from wxfact.functions.text import casefold_trim, split_csv_line
 from wxfact.functions.times import parse_hour_key, parse_wall_clock, zone_rule_null
 from wxfact.operators.manifest import DEFAULT_DAYS, DEFAULT_END, daily_request_manifest
-from wxfact.operators.staging import parse_solar_documents
+from wxfact.operators.staging import has_coordinates, parse_solar_documents
 from wxfact.schemas import KEY
 
 # --------------------------------------------------------------------------- landed observation files
@@ -110,14 +110,12 @@ def solar_document_findings(solar_docs: DataFrame) -> DataFrame:
     body = F.col("body")
     empty = body.isNull() | (F.length(body) == 0)
     is_object = ~empty & F.col("is_object")
-    coords = F.col("doc.geometry.coordinates")
-    has_coords = (
-        coords.isNotNull() & F.get(coords, 0).isNotNull() & F.get(coords, 1).isNotNull()
-    )
     params = F.col("doc.properties.parameter")
+    # A parameter that is there but holds no hours isn't absent.
+    named = F.coalesce(F.json_object_keys(F.get_json_object("body", "$.properties.parameter")), F.array().cast("array<string>"))
     empty_keys = F.array().cast("array<string>")
     keys = F.array_distinct(
-        F.concat(*[F.coalesce(F.map_keys(params.getItem(p)), empty_keys) for p in IRRADIANCE_PARAMETERS])
+        F.concat(*[F.coalesce(F.map_keys(params.getField(p)), empty_keys) for p in IRRADIANCE_PARAMETERS])
     )
     bad_keys = F.transform(
         F.filter(keys, lambda k: parse_hour_key(k).isNull()),
@@ -128,9 +126,9 @@ def solar_document_findings(solar_docs: DataFrame) -> DataFrame:
         F.when(F.col("http_status") != 200, _finding("http_error")),
         F.when(empty, _finding("no_body")),
         F.when(~empty & ~F.col("is_object"), _finding("not_json")),
-        F.when(is_object & ~has_coords, _finding("no_coordinates")),
+        F.when(is_object & ~has_coordinates(), _finding("no_coordinates")),
     ] + [
-        F.when(is_object & params.getItem(p).isNull(), _finding("missing_parameter", F.lit(p)))
+        F.when(is_object & ~F.array_contains(named, p), _finding("missing_parameter", F.lit(p)))
         for p in IRRADIANCE_PARAMETERS
     ]
     findings = F.concat(

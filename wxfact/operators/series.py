@@ -124,21 +124,23 @@ def rolling_temperature_anomaly(current: DataFrame, days: int = 30) -> DataFrame
     """Each row's temperature against its station's mean over the trailing ``days`` days.
 
     The frame is ``(t - days, t]`` over the station's current rows, the row itself included.
+    Its sum is the difference of two running sums, which grow with each row
+    instead of adding up every frame anew; decimals keep the difference exact.
     """
     rows = current.where(F.col("air_temp_c").isNotNull() & F.col("station_id").isNotNull())
-    w = (
-        Window.partitionBy("station_id")
-        .orderBy(F.unix_micros("timestamp_utc"))
-        .rangeBetween(-days * DAY_US + 1, 0)
-    )
+    ordered = Window.partitionBy("station_id").orderBy(F.unix_micros("timestamp_utc"))
+    now, before = (ordered.rangeBetween(Window.unboundedPreceding, end) for end in (0, -days * DAY_US))
+    exact = F.col("air_temp_c").cast("decimal(28,10)")
+    total = F.sum(exact).over(now) - F.coalesce(F.sum(exact).over(before), F.lit(0))
+    n_window = F.count("air_temp_c").over(now) - F.count("air_temp_c").over(before)
     return rows.select(
         "station_id",
         "latitude",
         "longitude",
         "timestamp_utc",
         "air_temp_c",
-        F.avg("air_temp_c").over(w).alias("rolling_mean"),
-        F.count("air_temp_c").over(w).alias("n_window"),
+        (total.cast("double") / n_window).alias("rolling_mean"),
+        n_window.alias("n_window"),
     ).select(
         "station_id",
         "latitude",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxfact.operators.fact import derive_fact_columns, baseline_value
-from wxfact.operators.partitioning import broadcast_if_small, materialize, shuffled
+from wxfact.operators.partitioning import materialize, shuffled
 
 _NEIGHBOURS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
@@ -95,7 +95,7 @@ def tolerant_fact(obs: DataFrame, solar: DataFrame, degrees: float = 0.05) -> Da
     computed once; observations are joined to it on their location, then to
     the solar rows on the matched location and the hour.
     """
-    match = broadcast_if_small(nearest_point_match(obs, solar, degrees))
+    match = nearest_point_match(obs, solar, degrees)
     o = obs.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("timestamp_utc").isNotNull()
     ).select("timestamp_utc", "latitude", "longitude", "air_temp_c", "wind_speed_kmh")

@@ -20,7 +20,6 @@ from wxfact.constants import (
 )
 from wxfact.functions.numbers import parse_decimal
 from wxfact.functions.times import local_to_utc, parse_hour_key, parse_wall_clock, standard_to_utc
-from wxfact.operators.partitioning import spread
 from wxfact.schemas import SOLAR_DOCUMENT
 
 OBS_COLUMNS = [
@@ -41,7 +40,7 @@ def observation_lines(obs_rows: DataFrame, obs_files: DataFrame, stations: DataF
     """
     files = obs_files.select("file_id", "station_id", "landed_at")
     zones = stations.select("station_id", "tz_name")
-    return spread(obs_rows, "file_id").join(files, "file_id", "left").join(zones, "station_id", "left")
+    return obs_rows.join(files, "file_id", "left").join(zones, "station_id", "left")
 
 
 def type_observation_lines(lines: DataFrame, zone: str | None = None, standard: bool = False) -> DataFrame:
@@ -95,22 +94,29 @@ def stage_observations_with_landing(
 
 
 def parse_solar_documents(solar_docs: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``is_object`` (body is a JSON object)."""
-    return spread(solar_docs, "doc_id").withColumn(
-        "doc", F.from_json("body", SOLAR_DOCUMENT, {"mode": "PERMISSIVE"})
-    ).withColumn("is_object", F.json_object_keys("body").isNotNull())
+    """Add ``doc`` (the parsed body) and ``is_object`` (the whole body is one JSON object)."""
+    # Spark's JSON functions ignore what follows a value; as an array's only element, the body must be all of it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = F.coalesce(alone & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$"), F.lit(False))
+    return solar_docs.withColumn("doc", F.from_json("body", SOLAR_DOCUMENT, {"mode": "PERMISSIVE"})).withColumn(
+        "is_object", is_object
+    )
 
 
 def _coordinate(i: int) -> Column:
-    return F.get(F.col("doc.geometry.coordinates"), i)
+    return parse_decimal(F.get(F.col("doc.geometry.coordinates"), i))
+
+
+def has_coordinates() -> Column:
+    """Whether the parsed body's first two coordinates are numbers."""
+    return _coordinate(0).isNotNull() & _coordinate(1).isNotNull()
 
 
 def valid_document() -> Column:
     """A body counts when it holds two coordinate numbers and a parameter object."""
     return (
-        F.col("doc").isNotNull()
-        & _coordinate(0).isNotNull()
-        & _coordinate(1).isNotNull()
+        F.col("is_object")
+        & has_coordinates()
         & F.col("doc.properties.parameter").isNotNull()
     )
 
@@ -118,7 +124,7 @@ def valid_document() -> Column:
 def _series(name: str) -> Column:
     """One parameter's hour → value map, empty when the parameter is absent."""
     empty = F.create_map().cast("map<string,string>")
-    return F.coalesce(F.col("doc.properties.parameter").getItem(name), empty)
+    return F.coalesce(F.col("doc.properties.parameter").getField(name), empty)
 
 
 def _measure(text: Column) -> Column:

@@ -75,15 +75,14 @@ def write_fact(obs: DataFrame, solar: DataFrame, path: str) -> DataFrame:
     The whole table is rebuilt on every run: new observations move the global
     baseline and so every anomaly.
     """
-    fact = fact_ops.build_fact(obs, solar)
-    fact.withColumn("month", utc_month("timestamp_utc")).write.mode("overwrite").partitionBy("month").parquet(path)
-    return read_fact(obs.sparkSession, path)
+    return write_month_partitioned(fact_ops.build_fact(obs, solar), path)
 
 
 def write_month_partitioned(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df``, partitioned by UTC month of ``timestamp_utc``."""
-    df.withColumn("month", utc_month("timestamp_utc")).write.mode("overwrite").partitionBy("month").parquet(path)
-    return df.sparkSession.read.parquet(path).drop("month")
+    by_month = df.withColumn("month", utc_month("timestamp_utc")).hint("rebalance", "month")
+    by_month.write.mode("overwrite").partitionBy("month").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def write_tolerant_fact(obs: DataFrame, solar: DataFrame, path: str, degrees: float = 0.05) -> DataFrame:
@@ -111,10 +110,6 @@ def write_quarantine(staged: DataFrame, accepted_path: str, quarantine_path: str
     return quality.quarantine_counts(spark.read.parquet(quarantine_path))
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*fact_ops.FACT_COLUMNS)
-
-
 def write_findings(landing: Landing, path: str) -> DataFrame:
     findings = quality.quality_findings(
         landing.stations, landing.obs_files, landing.obs_rows, landing.solar_docs
@@ -209,7 +204,7 @@ def merge_into_current(incoming_with_landing: DataFrame, table_path: str) -> Dat
             raise
         merged = incoming
     merged = merged.select(*CURRENT_COLUMNS, "month").checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
+    merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
     return read_current(spark, table_path)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from wxfact.constants import REQUESTED_PARAMETERS
+
 # Logical key of every hourly table: a point and a UTC hour.
 KEY = ["latitude", "longitude", "timestamp_utc"]
 
@@ -73,12 +75,12 @@ FINDINGS = T.StructType(
     ]
 )
 
-# A solar feed response. Values are read as text and converted afterwards, so one
-# odd value nulls that value instead of voiding the whole document.
+# A solar feed response. Each parameter is a field of its own and values are read as
+# text and converted afterwards, so what is odd becomes null and voids nothing else.
 SOLAR_DOCUMENT = T.StructType(
     [
         T.StructField(
-            "geometry", T.StructType([T.StructField("coordinates", T.ArrayType(T.DoubleType()))])
+            "geometry", T.StructType([T.StructField("coordinates", T.ArrayType(T.StringType()))])
         ),
         T.StructField(
             "properties",
@@ -86,7 +88,12 @@ SOLAR_DOCUMENT = T.StructType(
                 [
                     T.StructField(
                         "parameter",
-                        T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())),
+                        T.StructType(
+                            [
+                                T.StructField(name, T.MapType(T.StringType(), T.StringType()))
+                                for name in REQUESTED_PARAMETERS
+                            ]
+                        ),
                     )
                 ]
             ),

@@ -1,23 +1,19 @@
-"""Read raw landed files into the landing-table shapes.
-
-Observation CSVs are bound by each file's own header: files are grouped by
-their header line, each group is read with a schema made from that header,
-and the groups are unioned by column name, so a reordered file never swaps
-values and a missing column becomes null. Only the distinct header lines (a
-handful of layouts) and file paths reach the Spark driver, never data rows.
-
-File names follow the request manifests: ``<station_id>_<yyyyMMdd>.csv`` and
-``<point_id>_<start yyyyMMdd>_<end yyyyMMdd>.json``. The landing time is the
-file's modification time, and file and document ids are hashes of the path.
-Spark's file sources skip zero-byte files, so an empty landing is not listed;
-``check_files_present`` reports its name as missing.
+"""Read raw downloaded files into the landing-table shapes.
+
+A file is one row with its whole text. Executors split it into lines and bind
+each cell by the header of its own file, so a reordered file never swaps values,
+a missing column becomes null, and neither paths nor headers pass through the
+Spark driver. A file holds one month at most, so its text fits a row.
+
+Observation files are named ``<yyyyMMdd>.csv`` or ``<station_id>_<yyyyMMdd>.csv``,
+solar files ``<point_id>_<start yyyyMMdd>_<end yyyyMMdd>.json`` or
+``solar_<yyyyMM>.json``; what a name lacks stays null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wxfact.functions.text import split_csv_line
 
@@ -40,88 +36,100 @@ RAW_OBS_COLUMNS = {
 }
 
 
-def _path_id(path_col: str = "path"):
-    """A stable id for a file: a hash of its full path (the same expression on both reads)."""
-    return F.abs(F.xxhash64(F.col(path_col)))
-
-
-def scan_observation_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read every ``*.csv`` below ``folder``: returns (obs_files, obs_rows) in landing shape.
+def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Files below ``folder`` whose names match ``pattern``: raw_id, file_name, landed_at and content.
 
-    A name like ``<station_id>_<yyyyMMdd>.csv`` gives the station and the date;
-    what a name lacks stays null.
+    raw_id is the number that the file's own folder is named by, or else a hash
+    of its path; landed_at is its modification time. Spark skips zero-byte files.
     """
-    whole = (
-        spark.read.option("pathGlobFilter", "*.csv")
+    path = F.col("_metadata.file_path")
+    own_folder = F.regexp_extract(path, r"/(\d+)/[^/]+$", 1).try_cast("long")
+    return (
+        spark.read.option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .text(folder, wholetext=True)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            F.coalesce(own_folder, F.abs(F.xxhash64(path))).alias("raw_id"),
             F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_size").alias("byte_size"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.when(F.length("value") > 0, F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "")).alias(
-                "header"
-            ),
+            F.col("value").alias("content"),
         )
     )
-    files = whole.select(
-        _path_id().alias("file_id"),
+
+
+def _landed_at(raw: DataFrame) -> Column:
+    """When each file landed; null for archives that don't record it."""
+    return F.col("landed_at") if "landed_at" in raw.columns else F.lit(None).cast("timestamp")
+
+
+def _header() -> Column:
+    """A file's first line; null for an empty file."""
+    return F.when(F.length("content") > 0, F.regexp_extract("content", r"^[^\r\n]*", 0))
+
+
+def observation_files(raw: DataFrame) -> DataFrame:
+    """One ``obs_files`` row per CSV file, empty files and error pages included."""
+    return raw.where(F.col("file_name").endswith(".csv")).select(
+        F.col("raw_id").alias("file_id"),
         F.regexp_extract("file_name", r"^(\d+)_\d{8}\.csv$", 1).try_cast("long").alias("station_id"),
         F.try_to_date(F.regexp_extract("file_name", r"(?:^|_)(\d{8})\.csv$", 1), "yyyyMMdd").alias("request_date"),
         "file_name",
-        "landed_at",
+        _landed_at(raw).alias("landed_at"),
         F.lit(None).cast("int").alias("http_status"),
-        F.col("byte_size").cast("long").alias("byte_size"),
-        "header",
-        "path",
+        F.octet_length("content").cast("long").alias("byte_size"),
+        _header().alias("header"),
     )
-    files = files.checkpoint(eager=True)
-    layouts = [r.header for r in files.where(F.col("header").isNotNull()).select("header").distinct().collect()]
-    parts = []
-    for header in layouts:
-        names = spark.range(1).select(split_csv_line(F.lit(header)).alias("h")).first().h
-        known = [n for n in names if n in RAW_OBS_COLUMNS]
-        if not known:
-            continue  # an error page or foreign file: no observation rows
-        paths = [r.path for r in files.where(F.col("header") == header).select("path").collect()]
-        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
-        raw = spark.read.schema(schema).option("header", "true").csv(paths)
-        parts.append(
-            raw.select(
-                F.abs(F.xxhash64(F.col("_metadata.file_path"))).alias("file_id"),
-                # The header has these columns, so a null cell was an empty one: keep it as "".
-                *[
-                    F.coalesce(F.col(f"c{i}"), F.lit("")).alias(RAW_OBS_COLUMNS[n])
-                    for i, n in enumerate(names)
-                    if n in RAW_OBS_COLUMNS
-                ],
-            )
-        )
-    columns = ["file_id", *RAW_OBS_COLUMNS.values()]
-    if not parts:
-        empty = T.StructType([T.StructField("file_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in columns[1:]])
-        return files.drop("path"), spark.createDataFrame([], empty)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
-    for c in columns:
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(None).cast("string"))
-    return files.drop("path"), rows.select(*columns)
 
 
-def scan_solar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every ``*.json`` below ``folder`` as one document per file, in ``solar_docs`` shape."""
-    whole = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True)
-    name = F.col("_metadata.file_name")
-    pattern = r"^(\d+)_(\d{8})_(\d{8})\.json$"
-    return whole.select(
-        F.abs(F.xxhash64(F.col("_metadata.file_path"))).alias("doc_id"),
-        F.regexp_extract(name, pattern, 1).try_cast("long").alias("point_id"),
-        name.alias("file_name"),
-        F.try_to_date(F.regexp_extract(name, pattern, 2), "yyyyMMdd").alias("window_start"),
-        F.try_to_date(F.regexp_extract(name, pattern, 3), "yyyyMMdd").alias("window_end"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+def observation_rows(raw: DataFrame) -> DataFrame:
+    """One ``obs_rows`` row per non-empty line after each CSV file's header, with its line number.
+
+    Files whose header has none of the known names, such as error pages, give no rows.
+    """
+    known = F.array(*[F.lit(name) for name in RAW_OBS_COLUMNS])
+    lines = F.when(F.arrays_overlap("names", known), F.split("content", "\r?\n", -1))
+    split = (
+        raw.where(F.col("file_name").endswith(".csv"))
+        .select("raw_id", "content", split_csv_line(_header()).alias("names"))
+        .select("raw_id", "names", F.posexplode(lines).alias("at", "line"))
+        .where((F.col("at") > 0) & (F.length("line") > 0))
+        .select("raw_id", "names", "at", split_csv_line("line").alias("cells"))
+    )
+
+    def cell(name: str) -> Column:
+        # Position 0 means that the header lacks the name; get() of -1 gives null.
+        return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+
+    return split.select(
+        F.col("raw_id").alias("file_id"),
+        (F.col("at") + 1).cast("long").alias("line_no"),
+        *[cell(name).alias(column) for name, column in RAW_OBS_COLUMNS.items()],
+    )
+
+
+def solar_documents(raw: DataFrame) -> DataFrame:
+    """One ``solar_docs`` row per JSON file, with its whole text as body."""
+    name = F.col("file_name")
+    window = r"^(\d+)_(\d{8})_(\d{8})\.json$"
+    month = F.try_to_date(F.concat(F.regexp_extract(name, r"^solar_(\d{6})\.json$", 1), F.lit("01")), "yyyyMMdd")
+    return raw.where(name.endswith(".json")).select(
+        F.col("raw_id").alias("doc_id"),
+        F.regexp_extract(name, window, 1).try_cast("long").alias("point_id"),
+        "file_name",
+        F.coalesce(F.try_to_date(F.regexp_extract(name, window, 2), "yyyyMMdd"), month).alias("window_start"),
+        F.coalesce(F.try_to_date(F.regexp_extract(name, window, 3), "yyyyMMdd"), F.last_day(month)).alias("window_end"),
+        _landed_at(raw).alias("fetched_at"),
         F.lit(None).cast("int").alias("http_status"),
-        F.when(F.length("value") > 0, F.col("value")).alias("body"),
+        F.when(F.length("content") > 0, F.col("content")).alias("body"),
     )
+
+
+def scan_observation_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read every ``*.csv`` below ``folder``: returns (obs_files, obs_rows) in landing shape."""
+    raw = read_folder(spark, folder, "*.csv")
+    return observation_files(raw), observation_rows(raw)
+
+
+def scan_solar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every ``*.json`` below ``folder`` as one document per file, in ``solar_docs`` shape."""
+    return solar_documents(read_folder(spark, folder, "*.json"))
