@@ -15,17 +15,28 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+SSN = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)"
+DATE = r"(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-[0-3]\d|[0-3]\d/(?:0[1-9]|1[0-2])/(?:19|20)\d\d)(?![\d/-])"
+LOCAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+# Card numbers as they are printed: unbroken, 4-6-5 or 4-6-4, 6-13, and any row of fours, in which _card looks for the number.
+FOUR = rf"\d{{4}}(?!\d|[ -]\d{{6}}[ -]\d{{4}})(?!(?<=(?:19|20)\d\d)-\d\d-\d\d(?!\d))"
+CARD = (
+    rf"(?:\d{{13,19}}(?!\d)|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}(?!\d)|\d{{6}}[ -]\d{{13}}(?!\d)"
+    rf"|{FOUR}(?:[ -]{FOUR}){{3,}}(?:[ -](?!{SSN}|{LOCAL_PHONE})\d{{3}}(?!\d))?)"
+)
 # What each kind of value looks like; the first that fits counts.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "secret": r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"
     r"|(?<=(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[^\s\"'=]*\d)[^\s\"'=]{8,128}",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)",
-    "card": r"(?<![\d+])(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
-    "ssn": r"(?<!\d)(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
-    "date": r"(?<![\d/.-])(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-[0-3]\d|[0-3]\d/(?:0[1-9]|1[0-2])/(?:19|20)\d\d)(?![\d/-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+    "ssn": rf"(?<!\d)(?<!\d-){SSN}",
+    "date": rf"(?<![\d/.-]){DATE}",
+    "phone": rf"(?<![\d+])(?:\+\d{{1,3}}[ .-]?)?{LOCAL_PHONE}"
     r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    # Other groupings count only where no value of a known format stands among the digits.
+    "card": rf"(?<![\d+]){CARD}"
+    rf"|(?<![\d+])(?<!\d[ -])(?!(?:\d{{1,18}}[ -]){{1,18}}(?:{CARD}|{SSN}|{DATE}|{LOCAL_PHONE}))\d(?:[ -]?\d){{12,18}}(?![ -]?\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Cheap test that every text with such a value passes.
@@ -96,11 +107,23 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 
 def _card(match: Column, key: str, back: bool) -> Column:
+    """Card numbers whose check digit is right change; in a row of fours each may start at any group."""
     digits = F.regexp_replace(match, r"\D", "")
-    body = F.left(digits, F.length(digits) - 1)
-    other = permute_digits(body, f"{key}/card", back)
-    valid = luhn_digit(body) == F.right(digits, F.lit(1))
-    return F.when(valid, _refill(match, F.concat(other, luhn_digit(other)))).otherwise(match)
+
+    def other(number: Column) -> Column:
+        """The pseudonym, or null if the check digit is wrong."""
+        body = F.left(number, F.length(number) - 1)
+        changed = permute_digits(body, f"{key}/card", back)
+        return F.when(luhn_digit(body) == F.right(number, F.lit(1)), F.concat(changed, luhn_digit(changed)))
+
+    def walk(done: Column, _: Column) -> Column:
+        rest = F.substring(digits, F.length(done) + 1, F.length(digits))
+        card = F.coalesce(F.when(F.length(rest) >= 16, other(F.left(rest, F.lit(16)))), F.when(F.length(rest) == 19, other(rest)))
+        return F.concat(done, F.coalesce(card, F.left(rest, F.lit(4))))
+
+    steps = F.sequence(F.lit(1), F.ceil(F.length(digits) / 4).cast("int"))
+    fours = match.rlike(r"^(?:\d{4}[ -]){3}\d{4}(?:[ -]|$)")
+    return _refill(match, F.when(fours, F.aggregate(steps, F.lit(""), walk)).otherwise(F.coalesce(other(digits), digits)))
 
 
 def _ssn(match: Column, key: str, back: bool) -> Column:
@@ -167,7 +190,8 @@ def pseudonymise(text: Column, key: str, back: bool = False) -> Column:
 
     Numbers that look like cards but fail the check digit, and dates that don't
     exist, stay. Null gives null. ``back`` restores numbers and dates with the
-    same key; e-mail addresses and credentials can't be restored.
+    same key; e-mail addresses and credentials can't be restored, nor, in about
+    one of ten cases, a card number that follows another group of four digits.
     """
     between, found = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     joined = F.array_join(
