@@ -28,7 +28,7 @@ CARD = (
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "secret": r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"
-    r"|(?<=(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[^\s\"'=]*\d)[^\s\"'=]{8,128}",
+    r"|(?<=(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[^\s\"'=]*\d)[^\s\"'=]{8,}",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)",
     "ssn": rf"(?<!\d)(?<!\d-){SSN}",
     "date": rf"(?<![\d/.-]){DATE}",
@@ -169,7 +169,11 @@ def _email(match: Column, key: str) -> Column:
 
 def _secret(match: Column, key: str) -> Column:
     """As many characters, in the same case; an access key keeps its four-letter prefix."""
-    digest = F.concat(_digest(f"{key}/secret", match), _digest(f"{key}/secret2", match))
+    first = _digest(f"{key}/secret", match)
+    # Blocks after the second hash the first one, not the whole of a long secret again.
+    blocks = F.sequence(F.lit(3), F.greatest(F.lit(3), F.ceil(F.length(match) / 64).cast("int")))
+    more = F.array_join(F.transform(blocks, lambda i: _digest(f"{key}/secret", i, first)), "")
+    digest = F.concat(first, _digest(f"{key}/secret2", match), more)
     access = match.rlike("^A[KS]IA[A-Z0-9]{16}$")
     return F.when(access, F.concat(F.left(match, F.lit(4)), F.upper(F.left(digest, F.lit(16))))).otherwise(
         F.left(digest, F.length(match))
