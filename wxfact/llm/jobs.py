@@ -92,7 +92,7 @@ def filter_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     by_text = text_rules(F.col("text"))
     counted = with_counts(docs)
-    order = order_rules(docs, by_text)
+    order = order_rules(counted, by_text)
     rules = by_text | count_rules()
     failure = F.when(base_failed(), F.lit("base")).otherwise(first_failure(rules, [*order, *count_rules()]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -40,12 +40,11 @@ def first_failure(rules: Mapping[str, Column], order: list[str]) -> Column:
 
 
 def text_rules(text: Column) -> dict[str, Column]:
-    """Rules on the text itself, for use without any counts: true rejects."""
+    """Rules on the marks in a text, beside its n_words of ``with_counts``: true rejects."""
     length = F.length(text)
     marks = length - F.length(F.translate(text, SYMBOLS, ""))
     shouts = length - F.length(F.translate(text, "!?", ""))
-    words = length - F.length(F.translate(text, " \n", "")) + 1
-    return {"symbols": marks * 10 > words, "shouting": shouts * 5 > words}
+    return {"symbols": marks * 10 > F.col("n_words"), "shouting": shouts * 5 > F.col("n_words")}
 
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
