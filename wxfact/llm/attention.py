@@ -119,17 +119,45 @@ class AttentionModel:
         np.add.at(grads["embed"], inputs, dx)
         return grads
 
-    def fit(self, streams: list[np.ndarray], start: int, steps: int = 600, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam on windows drawn from ``streams``."""
+    def fit(
+        self, streams: list[np.ndarray], start: int, least: int, span: tuple[float, float] = (0, 1), batch: int = 128, rate: float = 0.01
+    ) -> None:
+        """Adam on every window of ``streams`` in random order, over again until ``least`` steps are done.
+
+        ``span`` is the part of the whole training that this call covers; the pace falls in its second half.
+        """
         inputs, targets = windows(streams, start)
+        if not len(inputs):
+            return
+        steps = max(least, -(-len(inputs) // batch))
         rng = np.random.default_rng(1)
+        order = np.concatenate([rng.permutation(len(inputs)) for _ in range(-(-steps * batch // len(inputs)))])
+        # Only the subwords that occur have gradients.
+        whole = self.weights["embed"]
+        used, inputs = np.unique(inputs, return_inverse=True)
+        self.weights["embed"] = whole[used]
         first = {n: np.zeros_like(x) for n, x in self.weights.items()}
         second = {n: np.zeros_like(x) for n, x in self.weights.items()}
-        for step in range(1, steps + 1 if len(inputs) else 1):
-            drawn = rng.integers(0, len(inputs), batch)
-            pace = rate * min(1.0, 2 * (1 - (step - 1) / steps))
+        for step in range(1, steps + 1):
+            drawn = order[(step - 1) * batch : step * batch]
+            done = span[0] + (span[1] - span[0]) * (step - 1) / steps
+            pace = rate * min(1.0, 2 * (1 - done))
             for name, g in self._gradients(inputs[drawn], targets[drawn]).items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
                 m, s = first[name] / (1 - 0.9**step), second[name] / (1 - 0.99**step)
-                self.weights[name] -= (pace * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
+                self.weights[name] = self.weights[name] - (pace * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
+        whole = whole.copy()
+        whole[used] = self.weights["embed"]
+        self.weights["embed"] = whole
+
+    def rows(self) -> np.ndarray:
+        """All weights as one table of ``WIDTH`` columns."""
+        return np.concatenate([w.reshape(-1, WIDTH) for w in self.weights.values()])
+
+    def set_rows(self, rows: np.ndarray) -> None:
+        """Take the weights from a table like that of ``rows``."""
+        at = 0
+        for name, w in self.weights.items():
+            self.weights[name] = rows[at : at + w.size // WIDTH].reshape(w.shape)
+            at += w.size // WIDTH
