@@ -7,7 +7,7 @@ most for its cost goes first. The order changes only the work, not the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +47,12 @@ def text_rules(text: Column) -> dict[str, Column]:
     return {"symbols": marks * 10 > F.col("n_words"), "shouting": shouts * 5 > F.col("n_words")}
 
 
-def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+def with_counts(docs: DataFrame, text: str = "text", hash_words: Callable[..., Column] = F.xxhash64) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of the whole text; zeros for null.
 
     n_repeat_words counts the words in three-word windows that occur at least
-    twice. Windows are compared by a hash next to their position in one long, so
-    that one sort of longs finds them: with n words, 63 - log2(n) bits of hash.
+    twice. A hash next to the position in one long lets one sort of longs find the
+    windows that may be equal; only of those are the words themselves compared.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     has_word = r"[^\x20\x09-\x0D]"
@@ -70,7 +70,7 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     def window(word: Column, i: Column) -> Column:
         # try_element_at counts from 1
         after = [F.get("_words", i + k) for k in (1, 2)]
-        return F.call_function("shiftleft", F.xxhash64(word, *after), bits).bitwiseOR(i.cast("long"))
+        return F.call_function("shiftleft", hash_words(word, *after), bits).bitwiseOR(i.cast("long"))
 
     windows = F.when(size >= 3, F.slice(F.transform("_words", window), F.lit(1), size - 2))
     hashed = counted.withColumns(
@@ -84,7 +84,15 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         | F.coalesce(key(F.get("_sorted", i - 1)) == key(x), F.lit(False)),
     )
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    starts = F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask)))
+
+    def words_at(x: Column) -> Column:
+        i = x.bitwiseAND(mask)
+        return F.struct(F.slice("_words", i.cast("int") + 1, F.lit(3)).alias("words"), i.alias("i"))
+
+    hashed = hashed.withColumn("_alike", F.sort_array(F.transform(twice, words_at)))
+    same = lambda x, i: F.coalesce(F.get("_alike", i)["words"] == x["words"], F.lit(False))
+    repeated = F.filter("_alike", lambda x, i: same(x, i + 1) | same(x, i - 1))
+    starts = F.sort_array(F.transform(repeated, lambda x: x["i"]))
     # Each window adds the words that the one before it didn't cover.
     covered = F.aggregate(
         starts,
@@ -98,7 +106,7 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": covered,
         }
-    ).drop("_words", "_lines", "_sorted", "_bits")
+    ).drop("_words", "_lines", "_sorted", "_bits", "_alike")
 
 
 def base_failed() -> Column:
