@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wxfact.llm.languages import identify, train
 from wxfact.llm.mixing import pattern_of, plan_mix, with_copies
+from wxfact.llm.negatives import hard_negatives
 from wxfact.llm.pieces import decode, encode, ship
 from wxfact.llm.pseudonyms import pseudonymise
 from wxfact.llm.quality import base_failed, count_rules, first_failure, order_rules, text_rules, with_counts
@@ -108,6 +109,17 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return top_k(rows.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
 
 
+def mine_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector.
+
+    So that negatives of several labels lie near, every seventh vector first takes the next label.
+    """
+    rows = _table(spark, root, "embeddings").where(usable(F.col("embedding")) & F.col("label").isNotNull())
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
 def write_token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Token files of all documents, and where each document's ids lie in them.
 
