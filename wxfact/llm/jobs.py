@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wxfact.llm.languages import identify, train
 from wxfact.llm.mixing import pattern_of, plan_mix, with_copies
 from wxfact.llm.negatives import hard_negatives
+from wxfact.llm.packing import cut_documents, pack
 from wxfact.llm.pieces import decode, encode, ship
 from wxfact.llm.pseudonyms import pseudonymise
 from wxfact.llm.quality import base_failed, count_rules, first_failure, order_rules, text_rules, with_counts
@@ -147,3 +148,11 @@ def score_documents(spark: SparkSession, root: str, tokenizers: str | None = Non
     file = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     scored = score_texts(_table(spark, root, "documents"), F.col("text"), ~held_out, file, start_id=49406, end_id=49407)
     return scored.withColumn("held_out", ~F.col("learnt")).drop("learnt")
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 1024."""
+    ranks = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    docs, special = _table(spark, root, "documents"), {"<|endoftext|>": 50256}
+    pieces = cut_documents(docs, F.col("text"), ranks, end_id=2, size=1024, special=special, with_ids=False)
+    return pack(stored(pieces.drop("ids"), "pieces"), 1024)
