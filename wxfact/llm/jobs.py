@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxfact.llm.alignment import align_tokens, rate_links, same_bytes
 from wxfact.llm.languages import identify, train
 from wxfact.llm.mixing import pattern_of, plan_mix, with_copies
 from wxfact.llm.negatives import hard_negatives
@@ -156,3 +157,13 @@ def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None
     docs, special = _table(spark, root, "documents"), {"<|endoftext|>": 50256}
     pieces = cut_documents(docs, F.col("text"), ranks, end_id=2, size=1024, special=special, with_ids=False)
     return pack(stored(pieces.drop("ids"), "pieces"), 1024)
+
+
+def align_vocabularies(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model"
+    aligned = stored(align_tokens(_table(spark, root, "documents"), F.col("text"), *files, with_groups=False), "aligned")
+    return rate_links(aligned.drop("groups"), same_bytes(*files)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
