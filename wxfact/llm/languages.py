@@ -8,7 +8,7 @@ misleading words don't break a span while a passage in another language shows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,7 +45,7 @@ BUCKETS = 1 << 16
 ORDERS = (1, 2, 3, 4)
 UNDETERMINED = "und"
 # Words whose scores a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # ASCII characters that are no letters separate words.
 SEPARATED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -94,7 +94,7 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return BLOCK_SCRIPT[np.searchsorted(BLOCK_START, point, "right") - 1]
 
 
-def _pieces(texts: list[bytes], limit: int = 1 << 20) -> Iterator[list[bytes]]:
+def _pieces(texts: Iterable[bytes], limit: int = 1 << 20) -> Iterator[list[bytes]]:
     """Texts in runs of about ``limit`` bytes, to bound memory."""
     run, size = [], 0
     for text in texts:
@@ -236,12 +236,14 @@ def identify(text: Column, model: LanguageModel, penalty: float = 4.0) -> Column
     """
     kind = "struct<lang_pred:string,score:double,spans:array<struct<lang:string,n_words:int>>>"
     names = np.array([*model.languages, UNDETERMINED], object)
+    memory: list[WordScores] = []  # one for all batches of a task
 
     @F.arrow_udf(kind)
     def label(texts: pa.Array) -> pa.Array:
         predicted, share, spans, ends = [], [], [], [0]
-        words = WordScores(model)
-        for run in _pieces(texts.to_pylist(), 1 << 25):
+        words = memory[0] if memory else WordScores(model)
+        memory[:] = [words]
+        for run in _pieces((t.as_buffer().to_pybytes() for t in texts), 1 << 23):
             parts = [words.look_up(part) for part in _pieces(run)]
             scores, sizes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
             labels = best_labels(scores, counts, penalty)

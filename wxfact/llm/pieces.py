@@ -20,11 +20,24 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wxfact.llm.text import utf8
+from wxfact.llm.text import Memory, utf8
 
 SPACE = "▁"
-# Encoded stretches of text that a worker remembers.
-REMEMBERED = 600_000
+# Encoded stretches of text and pairs of pieces that a worker remembers, about.
+REMEMBERED = 150_000
+
+
+def read_vocabulary(path: str) -> tuple[list[tuple[str, float]], dict[int, int], int]:
+    """(text with spaces, score) by id, "" for ids that stand for no text; the ids of single bytes; the unknown id."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces, byte_ids = [], {}
+    for i in range(model.get_piece_size()):
+        text = model.id_to_piece(i)
+        if model.is_byte(i):
+            byte_ids[int(text[3:5], 16)] = i
+        silent = model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+        pieces.append(("" if silent else text.replace(SPACE, " "), model.get_score(i)))
+    return pieces, byte_ids, model.unk_id()
 
 
 class PieceModel:
@@ -41,29 +54,18 @@ class PieceModel:
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.alone = min((s for _, s in pieces), default=0.0) - 10  # score of a character of no piece
-        self.apart: dict[int, bool] = {}  # by left id * number of pieces + right id
+        self.apart = Memory(self._stay_apart, REMEMBERED)  # by left id * number of pieces + right id
         self.made = _Merges(self)
         # No piece has a space after another character, so what starts with spaces can be encoded on its own.
         # The same holds for line breaks if no piece has one.
         self.independent = not any(" " in p.lstrip(" ") for p in self.ids)
         breaks = "" if any("\n" in p for p in self.ids) else "\n"
         self.cut = re.compile(f" *[^ {breaks}]+| +" + (f"|{breaks}" if breaks else ""))
-        self.raw = [p.encode() for p, _ in pieces]
-        for value, i in byte_ids.items():
-            self.raw[i] = bytes([value])
-        self.memory = _Memory(self)
+        self.memory = Memory(lambda text: np.array(self.viterbi(text), "<i4").tobytes(), REMEMBERED)
 
     @classmethod
     def load(cls, path: str, merged: bool) -> PieceModel:
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces, byte_ids = [], {}
-        for i in range(model.get_piece_size()):
-            text = model.id_to_piece(i)
-            if model.is_byte(i):
-                byte_ids[int(text[3:5], 16)] = i
-            silent = model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
-            pieces.append(("" if silent else text.replace(SPACE, " "), model.get_score(i)))
-        return cls(pieces, byte_ids, model.unk_id(), merged)
+        return cls(*read_vocabulary(path), merged)
 
     def merge(self, text: str, least: int = 1) -> list[str]:
         """Join neighbours whose union is a piece, highest score first, until none or ``least`` parts are left."""
@@ -76,7 +78,7 @@ class PieceModel:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def stay_apart(self, left: int, right: int) -> bool:
+    def _stay_apart(self, pair: int) -> bool:
         """Whether merging the text of two pieces gives the two pieces again.
 
         Their merges are undone from the last to the first. If the parts then at
@@ -84,7 +86,7 @@ class PieceModel:
         merging would have crossed the border.
         """
         made = self.made
-        a, b = self.pieces[left][0], self.pieces[right][0]
+        a, b = (self.pieces[i][0] for i in divmod(pair, len(self.pieces)))
         known = self.merge(a + b) == [a, b] if "  " in a + b else None  # runs of spaces all have the same score
         limit, (rank_a, _, end_a), (rank_b, start_b, _) = float("inf"), made[a], made[b]
         while known is None:
@@ -98,7 +100,6 @@ class PieceModel:
             else:
                 limit, b = rank_b + 0.5, start_b  # of equal merges the left one comes first
                 rank_b, start_b, _ = made[b]
-        self.apart[left * len(self.pieces) + right] = known
         return known
 
     def viterbi(self, text: str) -> list[int]:
@@ -118,15 +119,13 @@ class PieceModel:
     def _merged_way(self, text: str) -> list[int | None]:
         """For each position the last piece of the merged text up to there; None after a character of no piece."""
         last: list[int | None] = [None] * (len(text) + 1)
-        known, many = self.apart.get, len(self.pieces)
+        apart, many = self.apart, len(self.pieces)
         for end, (piece, length) in self.automaton.iter(text):
             end += 1
             if last[end] is None:  # else the piece is found: there is only one
                 before = last[end - length]
-                if before is not None:
-                    apart = known(before * many + piece)
-                    if not (self.stay_apart(before, piece) if apart is None else apart):
-                        continue
+                if before is not None and not apart[before * many + piece]:
+                    continue
                 last[end] = piece
         return last
 
@@ -149,14 +148,10 @@ class PieceModel:
         text = " " + text.replace(SPACE, " ")
         if not self.independent:
             return np.array(self.viterbi(text), "<i4").tobytes()
-        if len(self.memory) > REMEMBERED:
-            self.memory.clear()
+        self.memory.trim()
+        self.apart.trim()
         return b"".join(map(self.memory.__getitem__, self.cut.findall(text)))
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
-
 
 class _Merges(dict):
     """For each piece when it is merged, and from which two parts; characters are there from the start."""
@@ -172,21 +167,24 @@ class _Merges(dict):
         return made
 
 
-class _Memory(dict):
-    """Encoded stretches, filled on demand."""
+@lru_cache(maxsize=2)
+def _loaded(name: str, merged: bool) -> PieceModel:
+    return PieceModel.load(SparkFiles.get(name), merged)
 
-    def __init__(self, model: PieceModel) -> None:
-        super().__init__()
-        self.model = model
 
-    def __missing__(self, text: str) -> bytes:
-        self[text] = ids = np.array(self.model.viterbi(text), "<i4").tobytes()
-        return ids
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> list[bytes]:
+    """What each id stands for; all that decoding needs."""
+    pieces, byte_ids, _ = read_vocabulary(path)
+    raw = [p.encode() for p, _ in pieces]
+    for value, i in byte_ids.items():
+        raw[i] = bytes([value])
+    return raw
 
 
-@lru_cache(maxsize=2)
-def _loaded(name: str, merged: bool) -> PieceModel:
-    return PieceModel.load(SparkFiles.get(name), merged)
+def join_pieces(ids: list[int], raw: list[bytes]) -> str:
+    """The text that ids stand for, without the space that encoding puts before it."""
+    return b"".join(map(raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 def ship(spark: SparkSession, path: str) -> str:
@@ -208,12 +206,12 @@ def encode(text: Column, model: str, merged: bool = True) -> Column:
     return ids.asNondeterministic()(utf8(text))
 
 
-def decode(ids: Column, model: str, merged: bool = True) -> Column:
+def decode(ids: Column, model: str) -> Column:
     """The text that piece ids stand for; null for null."""
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        pieces = _loaded(model, merged)
-        return pa.array([None if not x.is_valid else pieces.decode(x.values.to_numpy().tolist()) for x in lists], pa.string())
+        raw = piece_bytes(SparkFiles.get(model))
+        return pa.array((None if not x.is_valid else join_pieces(x.values.to_numpy().tolist(), raw) for x in lists), pa.string())
 
     return texts(ids)

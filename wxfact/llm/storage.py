@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from wxfact.session import scratch_path
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below ``spark.checkpoint.dir``.
 
-    A session without that setting (a local one, as in tests) gets a temporary
-    checkpoint folder of its own first.
+    A local session without that setting, as in tests, gets a temporary checkpoint
+    folder of its own first. On a cluster the setting must be there, as executors
+    don't see each other's folders.
     """
-    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+    unset = not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None)
+    if unset and re.match(r"local(\[|$)", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wxfact-"))
     return scratch_path(spark, name)
 

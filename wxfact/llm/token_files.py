@@ -19,35 +19,37 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wxfact.llm.storage import work_folder
-from wxfact.llm.text import utf8
+from wxfact.llm.text import Memory, utf8
 
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 64 << 10
-# Encoded words that a worker remembers.
-REMEMBERED = 400_000
+# Encoded words that a worker remembers, about.
+REMEMBERED = 200_000
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, word by word.
 
     With such a tokenizer the ids of a text are those of its words, so each word
-    is encoded once and remembered.
+    is encoded once and remembered while it keeps coming up.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known = Memory(lambda word: self._ids([word])[0], REMEMBERED)
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*words).difference(self.known))
+        self.known.trim()
+        new = [w for w in set().union(*words).difference(self.known) if w not in self.known.older]
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded, strict=True))
+            self.known.update(zip(some, self._ids(some), strict=True))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -60,7 +62,7 @@ def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
     """Ids (array<int>) of a text with ``end_id`` after them; only that for a null or empty text.
 
     ``tokenizer`` is the name of a file sent with ``SparkContext.addFile``, for
-    the tokenizers library; it must drop white space.
+    the tokenizers library; it must drop white space and lower-case.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -68,7 +70,9 @@ def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         encoder, found = _encoder(tokenizer), []
         for at in range(0, len(texts), 256):
-            found += [x + end for x in encoder.encode(texts[at : at + 256].to_pylist())]
+            # The tokenizer lower-cases; doing so first leaves fewer words. Special tokens start with "<|" and are case-sensitive.
+            some = [t if b"<|" in t else t.lower() for t in texts[at : at + 256].to_pylist()]
+            found += [x + end for x in encoder.encode(some)]
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
@@ -105,8 +109,9 @@ def read_lengths(tokens: DataFrame) -> DataFrame:
     rows = tokens.select(
         "doc_id", "n_tokens", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    files = rows.groupBy("_file").agg(F.sum("n_tokens").alias("_sum"))
-    before = F.sum("_sum").over(Window.orderBy("_file")) - F.col("_sum")
+    files = rows.groupBy("_file").agg(F.sum("n_tokens").alias("_sum"), F.min("doc_id").alias("_first"))
+    # Files that share a doc_id may start alike; then the name decides.
+    before = F.sum("_sum").over(Window.orderBy("_first", "_file")) - F.col("_sum")
     offsets = F.broadcast(files.select("_file", before.alias("_before")))
     inside = F.sum("n_tokens").over(Window.partitionBy("_file").orderBy("_row")) - F.col("n_tokens")
     summed = rows.withColumn("_inside", inside).join(offsets, "_file")
