@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxfact.llm.jobs import SOURCE_WEIGHTS
-from wxfact.llm.languages import identify, train
+from wxfact.llm.languages import UNDETERMINED, identify, train
 from wxfact.llm.mixing import mixed
 from wxfact.llm.pieces import encode, ship
 from wxfact.llm.pseudonyms import pseudonymise
@@ -21,21 +21,18 @@ from wxfact.llm.simhash import near_duplicates
 from wxfact.llm.storage import stored
 from wxfact.llm.text import count_words
 
-# A document stays if this share of its letters is in its main language.
-MAIN_LANGUAGE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those without a main language.
+    """Drop documents in which no language is found.
 
-    The model learns from the documents' own labels; if there are none, every
-    document with a letter stays.
+    A text in several languages stays. The model learns from the documents' own
+    labels; if there are none, every document with a letter stays.
     """
     model = train(docs, F.col("text"), F.col("lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = docs.withColumn("_language", identify(F.col("text"), model))
-    return labelled.where(F.col("_language.score") >= MAIN_LANGUAGE).select(*docs.columns)
+    return labelled.where(F.col("_language.lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
