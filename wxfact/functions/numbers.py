@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+# Possessive, so that a mismatch is found without trying again.
+DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 
 def parse_decimal(text: Column | str) -> Column:
@@ -16,4 +17,4 @@ def parse_decimal(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))

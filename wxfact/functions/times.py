@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wxfact.functions.text import strip_blanks
-
 # Local observation time: date and time separated by a space or 'T', optional seconds.
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?$"
-WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm[:ss]"
+WALL_CLOCK_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?\s*$"
 
 # Solar feed hour key: UTC year, month, day and hour.
 HOUR_KEY_PATTERN = r"^\d{10}$"
-HOUR_KEY_FORMAT = "yyyyMMddHH"
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,18 +24,11 @@ def parse_wall_clock(text: Column | str) -> Column:
 
     Accepts ``yyyy-MM-dd HH:mm`` with optional ``:ss`` and a space or ``T``
     between date and time, after trimming white space. Impossible dates and
-    times (2024-02-30, hour 24, second 60) give null. Fields are cut at fixed
-    positions once the pattern matches, which is several times cheaper than a
-    pattern-driven timestamp parser.
+    times (2024-02-30, hour 24, second 60) give null. Spark's cast reads more
+    shapes than that, so the pattern decides first.
     """
-    trimmed = strip_blanks(text)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(trimmed, start, length).try_cast("int")
-
-    seconds = F.when(F.length(trimmed) == 19, part(18, 2)).otherwise(F.lit(0))
-    wall = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
-    return F.when(trimmed.rlike(WALL_CLOCK_PATTERN) & (seconds < 60), wall)
+    text = _col(text)
+    return F.when(text.rlike(WALL_CLOCK_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def local_to_utc(wall: Column | str, zone: Column | str) -> Column:
@@ -68,15 +57,18 @@ def standard_to_utc(wall: Column | str, zone: Column | str) -> Column:
     """Read a wall-clock time as the zone's standard time, in summer too, and convert it to UTC.
 
     Standard time is the smaller of the year's January and July offsets, so that
-    it holds on both hemispheres and no clock change loses or repeats an hour.
+    it holds on both hemispheres and no clock change loses or repeats an hour. From
+    November on the next January counts: where clocks are no longer set back, as in
+    Yukon in 2020, what was summer time is standard time from then on.
     """
     wall, zone = _col(wall), _col(zone)
 
-    def behind(month: int) -> Column:
-        start = F.make_timestamp_ntz(F.year(wall), F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    def behind(year: Column, month: int) -> Column:
+        start = F.make_timestamp_ntz(year, F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
         return F.convert_timezone(zone, F.lit("UTC"), start) - start
 
-    return (wall + F.greatest(behind(1), behind(7))).cast("timestamp")
+    january = F.year(wall) + F.when(F.month(wall) >= 11, 1).otherwise(0)
+    return (wall + F.greatest(behind(january, 1), behind(F.year(wall), 7))).cast("timestamp")
 
 
 def zone_rule_null(wall: Column | str, zone: Column | str) -> Column:
@@ -88,7 +80,9 @@ def zone_rule_null(wall: Column | str, zone: Column | str) -> Column:
 def parse_hour_key(key: Column | str) -> Column:
     """Read a ten-digit ``yyyyMMddHH`` key as a UTC hour; invalid keys (hour 24, junk) give null."""
     key = _col(key)
-    return F.when(key.rlike(HOUR_KEY_PATTERN), F.try_to_timestamp(key, F.lit(HOUR_KEY_FORMAT)))
+    day = [F.substring(key, 1, 4), F.lit("-"), F.substring(key, 5, 2), F.lit("-"), F.substring(key, 7, 2)]
+    spelled = F.concat(*day, F.lit(" "), F.substring(key, 9, 2), F.lit(":00"))
+    return F.when(key.rlike(HOUR_KEY_PATTERN), spelled.try_cast("timestamp"))
 
 
 def hour_of_day(ts: Column | str) -> Column:

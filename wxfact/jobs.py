@@ -86,7 +86,7 @@ def stage_observations_standard_time(spark: SparkSession, root: str, table: str
     """
     landing = load_landing(spark, root)
     lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
-    staged = staging.type_observation_lines(lines, standard=True).select(*staging.OBS_COLUMNS)
+    staged = staging.type_observation_lines(lines, landing.stations, standard=True).select(*staging.OBS_COLUMNS)
     table = table or scratch_path(spark, "staged_standard_time")
     staged.write.mode("overwrite").parquet(table)
     return spark.read.schema(staged.schema).parquet(table)

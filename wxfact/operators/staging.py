@@ -19,7 +19,8 @@ from wxfact.constants import (
     SOLAR_FILL_VALUE,
 )
 from wxfact.functions.numbers import parse_decimal
-from wxfact.functions.times import local_to_utc, parse_hour_key, parse_wall_clock, standard_to_utc
+from wxfact.functions.times import parse_hour_key, parse_wall_clock, standard_to_utc
+from wxfact.operators.clocks import clock_periods, with_utc
 from wxfact.schemas import SOLAR_DOCUMENT
 
 OBS_COLUMNS = [
@@ -43,27 +44,34 @@ def observation_lines(obs_rows: DataFrame, obs_files: DataFrame, stations: DataF
     return obs_rows.join(files, "file_id", "left").join(zones, "station_id", "left")
 
 
-def type_observation_lines(lines: DataFrame, zone: str | None = None, standard: bool = False) -> DataFrame:
+def type_observation_lines(
+    lines: DataFrame, stations: DataFrame, zone: str | None = None, standard: bool = False
+) -> DataFrame:
     """Typed staged columns from raw observation lines (see ``observation_lines``).
 
     Local times are read in each station's ``tz_name``, or in ``zone`` for all
     rows when given (an IANA name or a fixed offset such as ``-05:00``, which
     reads the times as true standard time). ``standard`` reads them as each
     station's standard time all year. ``landed_at`` is kept after the staged
-    columns.
+    columns. ``stations`` names the zones whose clock changes are needed.
     """
-    wall = parse_wall_clock("date_time_lst")
-    zone_col = F.lit(zone) if zone is not None else F.col("tz_name")
-    staged = [
+    if zone is not None:
+        lines, stations = lines.withColumn("tz_name", F.lit(zone)), stations.sparkSession.range(1).select(F.lit(zone).alias("tz_name"))
+    timed = lines.withColumn("_wall", parse_wall_clock("date_time_lst"))
+    if standard:
+        timed = timed.withColumn("timestamp_utc", standard_to_utc("_wall", "tz_name"))
+    else:
+        timed = with_utc(timed, "_wall", "tz_name", clock_periods(stations))
+    return timed.select(
         F.col("station_id").cast("long").alias("station_id"),
         F.col("file_id").cast("long").alias("file_id"),
-        (standard_to_utc if standard else local_to_utc)(wall, zone_col).alias("timestamp_utc"),
+        "timestamp_utc",
         parse_decimal("latitude_y").alias("latitude"),
         parse_decimal("longitude_x").alias("longitude"),
         parse_decimal("temp_c").alias("air_temp_c"),
         parse_decimal("wind_spd_kmh").alias("wind_speed_kmh"),
-    ]
-    return lines.select(*staged, "landed_at")
+        "landed_at",
+    )
 
 
 def stage_observations(
@@ -77,7 +85,7 @@ def stage_observations(
     empty, absent from the file's header, non-numeric or NaN.
     """
     lines = observation_lines(obs_rows, obs_files, stations)
-    return type_observation_lines(lines, zone).select(*OBS_COLUMNS)
+    return type_observation_lines(lines, stations, zone).select(*OBS_COLUMNS)
 
 
 def stage_observations_with_landing(
@@ -85,7 +93,7 @@ def stage_observations_with_landing(
 ) -> DataFrame:
     """``stage_observations`` plus the landing time of each row's file."""
     lines = observation_lines(obs_rows, obs_files, stations)
-    return type_observation_lines(lines)
+    return type_observation_lines(lines, stations)
 
 
 # ---------------------------------------------------------------------------
@@ -94,13 +102,15 @@ def stage_observations_with_landing(
 
 
 def parse_solar_documents(solar_docs: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``is_object`` (the whole body is one JSON object)."""
+    """Add ``doc`` (the parsed body), its position, and ``is_object`` (the whole body is one JSON object).
+
+    The position is read here, once for a document and not for each of its hours.
+    """
     # Spark's JSON functions ignore what follows a value; as an array's only element, the body must be all of it.
     alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
     is_object = F.coalesce(alone & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$"), F.lit(False))
-    return solar_docs.withColumn("doc", F.from_json("body", SOLAR_DOCUMENT, {"mode": "PERMISSIVE"})).withColumn(
-        "is_object", is_object
-    )
+    docs = solar_docs.withColumn("doc", F.from_json("body", SOLAR_DOCUMENT, {"mode": "PERMISSIVE"}))
+    return docs.withColumns({"is_object": is_object, "latitude": _coordinate(1), "longitude": _coordinate(0)})
 
 
 def _coordinate(i: int) -> Column:
@@ -109,7 +119,7 @@ def _coordinate(i: int) -> Column:
 
 def has_coordinates() -> Column:
     """Whether the parsed body's first two coordinates are numbers."""
-    return _coordinate(0).isNotNull() & _coordinate(1).isNotNull()
+    return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
 def valid_document() -> Column:
@@ -128,7 +138,7 @@ def _series(name: str) -> Column:
 
 
 def _measure(text: Column) -> Column:
-    value = text.try_cast("double")
+    value = parse_decimal(text)
     return F.when(value != F.lit(SOLAR_FILL_VALUE), value)
 
 
@@ -163,8 +173,8 @@ def _stage_solar(solar_docs: DataFrame, parameters: list[str], carry: tuple = ()
     hours = docs.select(
         F.col("point_id").cast("long").alias("point_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        _coordinate(1).alias("latitude"),
-        _coordinate(0).alias("longitude"),
+        "latitude",
+        "longitude",
         *carry,
         F.explode(series).alias("hour_key", "v"),
     )
