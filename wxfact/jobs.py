@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
+from wxfact.functions.times import utc_month
 from wxfact.models import climate, forecast, imputation, nowcast
 from wxfact.operators import arrivals
 from wxfact.operators import fact as fact_ops
 from wxfact.operators import latest, manifest, quality, reports, series, sketches, spatial, staging, stats
 from wxfact.operators.manifest import DEFAULT_DAYS, DEFAULT_END
 from wxfact.operators.partitioning import materialize
-from wxfact.plans import etl, export
+from wxfact.plans import etl, export, maintained
 from wxfact.session import scratch_path
 from wxfact.sources import raw_files
 from wxfact.sources.landing import Landing, load_landing, table_path
@@ -74,9 +75,9 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- staging and fact
 
 
-def stage_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Typed observation rows in UTC, one per landed line."""
-    return staged_observations(load_landing(spark, root))
+def stage_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Typed observation rows in UTC, one per landed line, written to the staged table at ``table``."""
+    return etl.write_staged_observations(load_landing(spark, root), table or scratch_path(spark, "staged_observations"))
 
 
 def stage_observations_standard_time(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -87,24 +88,25 @@ def stage_observations_standard_time(spark: SparkSession, root: str, table: str
     landing = load_landing(spark, root)
     lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
     staged = staging.type_observation_lines(lines, landing.stations, standard=True).select(*staging.OBS_COLUMNS)
-    table = table or scratch_path(spark, "staged_standard_time")
-    staged.write.mode("overwrite").parquet(table)
-    return spark.read.schema(staged.schema).parquet(table)
+    return etl.replace_table(staged, table or scratch_path(spark, "staged_standard_time"))
 
 
-def stage_solar(spark: SparkSession, root: str) -> DataFrame:
-    """Typed hourly irradiance rows, one per valid document and hour key."""
-    return staged_solar(load_landing(spark, root))
+def stage_solar(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Typed hourly irradiance rows, one per valid document and hour key, written to the staged table at ``table``."""
+    return etl.write_staged_solar(load_landing(spark, root), table or scratch_path(spark, "staged_solar"))
 
 
-def stage_solar_all_parameters(spark: SparkSession, root: str) -> DataFrame:
-    """All five solar parameters side by side per document and hour."""
-    return staging.stage_solar_all_parameters(load_landing(spark, root).solar_docs)
+def stage_solar_all_parameters(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """All five solar parameters side by side per document and hour, written to the wide staged table at ``table``."""
+    return etl.write_staged_solar_wide(load_landing(spark, root), table or scratch_path(spark, "staged_solar_wide"))
 
 
-def build_weather_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly fact table: exact location-hour join with derived columns."""
-    return _fact(spark, root)
+def build_weather_fact(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The hourly fact table, written to ``table`` by UTC month.
+
+    Reports read it there: ``reports.best_solar_day(fact)`` and so on take any fact table.
+    """
+    return etl.write_month_partitioned(_fact(spark, root), table or scratch_path(spark, "weather_fact"))
 
 
 def current_weather_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -123,6 +125,23 @@ def current_weather_fact(spark: SparkSession, root: str, out: str | None = None)
     return fact
 
 
+def maintained_weather_reports(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The five reports after each monthly load, from a fact table that every load brings up to date.
+
+    A load is what arrived in one UTC month. The table and its sums lie below ``state``.
+    """
+    landing, state = load_landing(spark, root), state or scratch_path(spark, "maintained")
+    arrived = maintained.arrivals(staged_observations_with_landing(landing), staging.stage_solar_with_fetch(landing.solar_docs))
+    arrived.write.mode("overwrite").partitionBy("load").parquet(f"{state}/arrivals")
+    arrived = spark.read.schema(arrived.schema).parquet(f"{state}/arrivals")
+    times = landing.obs_files.select(utc_month("landed_at").alias("load"))
+    times = times.union(landing.solar_docs.select(utc_month("fetched_at"))).distinct()
+    loads = sorted(r.load for r in times.collect())  # calendar months
+    for load in loads:
+        maintained.apply_load(arrived, load, state)
+    return maintained.reports_by_load(spark, state, loads)
+
+
 def fact_join_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per station, how many observations reach the fact table and why the others drop out."""
     landing = load_landing(spark, root)
@@ -131,7 +150,7 @@ def fact_join_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_temperature_baseline(spark: SparkSession, root: str) -> DataFrame:
     """The single temperature baseline the fact anomalies subtract."""
-    return fact_ops.mean_temperature(stage_observations(spark, root))
+    return fact_ops.mean_temperature(staged_observations(load_landing(spark, root)))
 
 
 # --------------------------------------------------------------------------- reports
@@ -283,10 +302,9 @@ def solar_document_findings(spark: SparkSession, root: str) -> DataFrame:
     return quality.solar_document_findings(load_landing(spark, root).solar_docs)
 
 
-def quality_findings(spark: SparkSession, root: str) -> DataFrame:
-    """All landing-area findings in one (source_file, check, detail) bag."""
-    landing = load_landing(spark, root)
-    return quality.quality_findings(landing.stations, landing.obs_files, landing.obs_rows, landing.solar_docs)
+def quality_findings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """All landing-area findings in one (source_file, check, detail) bag, written to ``table``."""
+    return etl.write_findings(load_landing(spark, root), table or scratch_path(spark, "quality_findings"))
 
 
 def check_hourly_continuity(spark: SparkSession, root: str) -> DataFrame:
@@ -299,14 +317,18 @@ def check_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_duplicate_keys(staged_for_analysis(load_landing(spark, root)))
 
 
-def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Every staged observation with the list of rules it breaks."""
-    return quality.quarantine_observations(stage_observations(spark, root))
+def quarantine_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every staged observation with the list of rules it breaks.
+
+    Rows that break none go to the table ``accepted`` below ``out``, the others to ``quarantined``.
+    """
+    out = out or scratch_path(spark, "quarantine")
+    return etl.write_quarantine(staged_observations(load_landing(spark, root)), f"{out}/accepted", f"{out}/quarantined")
 
 
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows that break each quarantine rule; a row that breaks two counts under both."""
-    marked = quarantine_observations(spark, root)
+    marked = quality.quarantine_observations(staged_observations(load_landing(spark, root)))
     rules = ("null_time", "null_location", "no_measure")
     counts = marked.agg(*[F.count_if(F.array_contains("reasons", rule)).alias(rule) for rule in rules])
     pairs = [F.struct(F.lit(rule).alias("reason"), F.col(rule).alias("rows")) for rule in rules]
@@ -335,9 +357,10 @@ def late_landings(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
 # --------------------------------------------------------------------------- current values and series
 
 
-def upsert_latest_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Current observation table: one row per location and hour, latest landing winning."""
-    return current_observations(load_landing(spark, root))
+def upsert_latest_observations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge all landings into the current table at ``table``: one row per location and hour, latest landing winning."""
+    staged = staged_observations_with_landing(load_landing(spark, root))
+    return etl.merge_into_current(staged, table or scratch_path(spark, "current_observations"))
 
 
 def observation_version_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -348,7 +371,7 @@ def observation_version_history(spark: SparkSession, root: str, table: str | Non
 
 def fill_hourly_gaps(spark: SparkSession, root: str, method: str = "none") -> DataFrame:
     """Each location's hourly series completed with marked filler rows."""
-    return series.fill_hourly_gaps(upsert_latest_observations(spark, root), method)
+    return series.fill_hourly_gaps(current_observations(load_landing(spark, root)), method)
 
 
 def interpolate_temperature_gaps(spark: SparkSession, root: str, max_gap_hours: int = 6) -> DataFrame:
@@ -358,12 +381,12 @@ def interpolate_temperature_gaps(spark: SparkSession, root: str, max_gap_hours:
 
 def high_wind_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive high-wind hours per station."""
-    return series.high_wind_episodes(upsert_latest_observations(spark, root))
+    return series.high_wind_episodes(current_observations(load_landing(spark, root)))
 
 
 def rolling_30day_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Temperature against the station's trailing 30-day mean."""
-    return series.rolling_temperature_anomaly(upsert_latest_observations(spark, root), 30)
+    return series.rolling_temperature_anomaly(current_observations(load_landing(spark, root)), 30)
 
 
 # --------------------------------------------------------------------------- statistics
@@ -376,7 +399,7 @@ def station_month_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def solar_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Hours with a valid value per solar point and irradiance column."""
-    return stats.solar_completeness(stage_solar(spark, root))
+    return stats.solar_completeness(staged_solar(load_landing(spark, root)))
 
 
 def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -391,12 +414,12 @@ def solar_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per station and UTC day summary of current observations."""
-    return stats.station_daily_summary(upsert_latest_observations(spark, root))
+    return stats.station_daily_summary(current_observations(load_landing(spark, root)))
 
 
 def hourly_temperature_climatology(spark: SparkSession, root: str) -> DataFrame:
     """Mean temperature per station and UTC hour of day."""
-    return stats.hourly_temperature_climatology(upsert_latest_observations(spark, root))
+    return stats.hourly_temperature_climatology(current_observations(load_landing(spark, root)))
 
 
 def station_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
@@ -411,7 +434,7 @@ def top_anomaly_stations(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 def temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Current observations far from their station-month median, by MAD."""
-    return stats.temperature_outliers(upsert_latest_observations(spark, root))
+    return stats.temperature_outliers(current_observations(load_landing(spark, root)))
 
 
 def daily_solar_energy_by_point(spark: SparkSession, root: str) -> DataFrame:
@@ -444,12 +467,14 @@ def nearest_point_match(spark: SparkSession, root: str, degrees: float = 0.05) -
     return spatial.nearest_point_match(staged_observations(landing), staged_solar(landing), degrees)
 
 
-def tolerant_weather_fact(spark: SparkSession, root: str, degrees: float = 0.05) -> DataFrame:
-    """Fact rows joined to the nearest solar point within tolerance."""
+def tolerant_weather_fact(
+    spark: SparkSession, root: str, degrees: float = 0.05, table: str | None = None
+) -> DataFrame:
+    """Fact rows joined to the nearest solar point within tolerance, written to ``table`` by UTC month."""
     landing = load_landing(spark, root)
     obs = staged_for_analysis(landing)
     solar = materialize(staged_solar(landing))
-    return spatial.tolerant_fact(obs, solar, degrees)
+    return etl.write_tolerant_fact(obs, solar, table or scratch_path(spark, "tolerant_fact"), degrees)
 
 
 def station_proximity_clusters(spark: SparkSession, root: str, radius: float = 0.5) -> DataFrame:
@@ -467,12 +492,12 @@ def approx_distinct_station_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th temperature percentiles per station."""
-    return sketches.approx_percentiles(upsert_latest_observations(spark, root))
+    return sketches.approx_percentiles(current_observations(load_landing(spark, root)))
 
 
 def approx_high_wind_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     """Stations with the most high-wind hours, by count-min sketch."""
-    return sketches.high_wind_heavy_hitters(upsert_latest_observations(spark, root))
+    return sketches.high_wind_heavy_hitters(current_observations(load_landing(spark, root)))
 
 
 # --------------------------------------------------------------------------- jobs that write
@@ -540,12 +565,12 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def station_climate_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Stations grouped into climate regimes by their mean daily temperature and wind cycles."""
-    return climate.station_climate_clusters(upsert_latest_observations(spark, root), k)
+    return climate.station_climate_clusters(current_observations(load_landing(spark, root)), k)
 
 
 def high_wind_nowcast(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each station reaches 50 km/h in the next hour, scored on every station hour."""
-    return nowcast.high_wind_nowcast(upsert_latest_observations(spark, root))
+    return nowcast.high_wind_nowcast(current_observations(load_landing(spark, root)))
 
 
 def latest_solar_wide(landing: Landing) -> DataFrame:

@@ -12,6 +12,8 @@ multiply, as in SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,18 @@ FACT_COLUMNS = [
 ]
 
 
+def exact_total(value: str, add: Callable[[Column], Column] = F.sum) -> Column:
+    """Sum as decimals, so that no order of adding changes its last digits.
+
+    Values too large for the decimal are added as doubles. ``add`` may be a sum over a window.
+    """
+    exact = F.col(value).try_cast("decimal(28,10)")
+    large = F.when(exact.isNull(), F.col(value))
+    return F.coalesce(add(exact).cast("double"), F.lit(0.0)) + F.coalesce(add(large), F.lit(0.0))
+
+
 def _exact_mean(value: str) -> Column:
-    """Mean from a sum of decimals, so that no order of adding changes its last digits."""
-    total = F.sum(F.col(value).try_cast("decimal(28,10)")).cast("double")
-    return F.when(F.count(value) > 0, total / F.count(value))
+    return F.when(F.count(value) > 0, exact_total(value) / F.count(value))
 
 
 def mean_temperature(obs: DataFrame) -> DataFrame:

@@ -196,11 +196,6 @@ def quarantine_observations(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reasons", quarantine_reasons())
 
 
-def quarantine_counts(marked: DataFrame) -> DataFrame:
-    """Rows per broken rule, from the output of ``quarantine_observations``."""
-    return marked.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
-
-
 def check_duplicate_keys(staged: DataFrame) -> DataFrame:
     """Location-hour keys carried by more than one staged row, with their counts."""
     complete = staged.where(

@@ -62,7 +62,7 @@ def pair_moments(fact: DataFrame, x: str = "air_temp_c", y: str = "ghi_wm2") ->
     )
 
 
-def _within_one(r: Column) -> Column:
+def within_one(r: Column) -> Column:
     """Rounding can carry a perfect correlation past 1."""
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
@@ -78,7 +78,7 @@ def pearson(x: str, y: str) -> Column:
     syy = F.regr_syy(F.col(y), F.col(x))
     sxy = F.regr_sxy(F.col(y), F.col(x))
     ok = (F.regr_count(F.col(y), F.col(x)) >= 2) & (sxx > 0) & (syy > 0)
-    return F.when(ok, _within_one(sxy / F.sqrt(sxx * syy)))
+    return F.when(ok, within_one(sxy / F.sqrt(sxx * syy)))
 
 
 def temperature_ghi_correlation(fact: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def location_temperature_correlation(fact: DataFrame) -> DataFrame:
     n = F.count_if(pair)
     return fact.groupBy(*LOCATION).agg(
         n.alias("n"),
-        F.when((n >= 2) & (sxx > 0) & (syy > 0), _within_one(sxy / F.sqrt(sxx * syy))).alias("correlation"),
+        F.when((n >= 2) & (sxx > 0) & (syy > 0), within_one(sxy / F.sqrt(sxx * syy))).alias("correlation"),
     )
 
 

@@ -130,8 +130,11 @@ def rolling_temperature_anomaly(current: DataFrame, days: int = 30) -> DataFrame
     rows = current.where(F.col("air_temp_c").isNotNull() & F.col("station_id").isNotNull())
     ordered = Window.partitionBy("station_id").orderBy(F.unix_micros("timestamp_utc"))
     now, before = (ordered.rangeBetween(Window.unboundedPreceding, end) for end in (0, -days * DAY_US))
-    exact = F.col("air_temp_c").cast("decimal(28,10)")
-    total = F.sum(exact).over(now) - F.coalesce(F.sum(exact).over(before), F.lit(0))
+    exact = F.col("air_temp_c").try_cast("decimal(28,10)")
+    total = F.coalesce(F.sum(exact).over(now), F.lit(0)) - F.coalesce(F.sum(exact).over(before), F.lit(0))
+    # Values beyond the decimal are rare junk: a running sum of doubles would keep their rounding for ever.
+    frame = ordered.rangeBetween(-days * DAY_US + 1, 0)
+    beyond = F.coalesce(F.sum(F.when(exact.isNull(), F.col("air_temp_c"))).over(frame), F.lit(0.0))
     n_window = F.count("air_temp_c").over(now) - F.count("air_temp_c").over(before)
     return rows.select(
         "station_id",
@@ -139,7 +142,7 @@ def rolling_temperature_anomaly(current: DataFrame, days: int = 30) -> DataFrame
         "longitude",
         "timestamp_utc",
         "air_temp_c",
-        (total.cast("double") / n_window).alias("rolling_mean"),
+        ((total.cast("double") + beyond) / n_window).alias("rolling_mean"),
         n_window.alias("n_window"),
     ).select(
         "station_id",
@@ -151,8 +154,3 @@ def rolling_temperature_anomaly(current: DataFrame, days: int = 30) -> DataFrame
         (F.col("air_temp_c") - F.col("rolling_mean")).alias("anomaly"),
         "n_window",
     )
-
-
-def sort_by_time(df: DataFrame) -> DataFrame:
-    """Rows in ascending UTC time, rows without a time last (a total sort; use it for final output only)."""
-    return df.orderBy(F.col("timestamp_utc").asc_nulls_last())

@@ -55,18 +55,22 @@ class Outputs:
         return self.path("reports")
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the written rows."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_staged_observations(landing: Landing, path: str) -> DataFrame:
     """Stage all landed observation lines and replace the staged table at ``path``."""
     staged = staging.stage_observations(landing.obs_rows, landing.obs_files, landing.stations)
-    staged.write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.parquet(path)
+    return replace_table(staged, path)
 
 
 def write_staged_solar(landing: Landing, path: str) -> DataFrame:
     """Stage all solar documents and replace the staged table at ``path``."""
     staged = staging.stage_solar(landing.solar_docs)
-    staged.write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.parquet(path)
+    return replace_table(staged, path)
 
 
 def write_fact(obs: DataFrame, solar: DataFrame, path: str) -> DataFrame:
@@ -82,7 +86,8 @@ def write_month_partitioned(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df``, partitioned by UTC month of ``timestamp_utc``."""
     by_month = df.withColumn("month", utc_month("timestamp_utc")).hint("rebalance", "month")
     by_month.write.mode("overwrite").partitionBy("month").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # With the declared schema, as a table without rows has no file to read one from.
+    return df.sparkSession.read.schema(by_month.schema).parquet(path).select(*df.columns)
 
 
 def write_tolerant_fact(obs: DataFrame, solar: DataFrame, path: str, degrees: float = 0.05) -> DataFrame:
@@ -93,29 +98,26 @@ def write_tolerant_fact(obs: DataFrame, solar: DataFrame, path: str, degrees: fl
 def write_staged_solar_wide(landing: Landing, path: str) -> DataFrame:
     """Stage all five solar parameters and replace the wide staged table at ``path``."""
     staged = staging.stage_solar_all_parameters(landing.solar_docs)
-    staged.write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.parquet(path)
+    return replace_table(staged, path)
 
 
 def write_quarantine(staged: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Split staged observations into accepted and quarantined tables; return rows per broken rule.
+    """Split staged observations into an accepted and a quarantined table; return all rows with their reasons.
 
     The rows are marked once and checkpointed, so both tables come from the
     same evaluation; accepted plus quarantined rows equal the input.
     """
     marked = quality.quarantine_observations(staged).checkpoint(eager=True)
-    marked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(accepted_path)
-    marked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    spark = staged.sparkSession
-    return quality.quarantine_counts(spark.read.parquet(quarantine_path))
+    accepted = replace_table(marked.where(F.size("reasons") == 0).drop("reasons"), accepted_path)
+    held = replace_table(marked.where(F.size("reasons") > 0), quarantine_path)
+    return accepted.withColumn("reasons", F.array().cast("array<string>")).unionByName(held)
 
 
 def write_findings(landing: Landing, path: str) -> DataFrame:
     findings = quality.quality_findings(
         landing.stations, landing.obs_files, landing.obs_rows, landing.solar_docs
     )
-    findings.write.mode("overwrite").parquet(path)
-    return findings.sparkSession.read.parquet(path)
+    return replace_table(findings, path)
 
 
 def run_weather_etl(landing: Landing, out_root: str) -> DataFrame:
