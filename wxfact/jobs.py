@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
+from wxfact.functions.text import strip_space
 from wxfact.functions.times import utc_month
 from wxfact.models import climate, forecast, imputation, nowcast
-from wxfact.operators import arrivals
+from wxfact.operators import arrivals, coverage, infill
 from wxfact.operators import fact as fact_ops
-from wxfact.operators import latest, manifest, quality, reports, series, sketches, spatial, staging, stats
+from wxfact.operators import latest, manifest, quality, reports, sensors, series, sketches, spatial, staging, stats
 from wxfact.operators.manifest import DEFAULT_DAYS, DEFAULT_END
 from wxfact.operators.partitioning import materialize
 from wxfact.plans import etl, export, maintained
+from wxfact.schemas import KEY
 from wxfact.session import scratch_path
 from wxfact.sources import raw_files
 from wxfact.sources.landing import Landing, load_landing, table_path
@@ -61,6 +63,18 @@ def current_observations(landing: Landing) -> DataFrame:
     return latest.latest_observations(staged_for_analysis(landing, with_landing=True))
 
 
+def current_solar(landing: Landing) -> DataFrame:
+    """One row of irradiance per location and hour, from the latest document."""
+    newest = F.max_by(F.struct("ghi_wm2", "dni_wm2", "dif_wm2"), F.struct("fetched_at", "doc_id")).alias("v")
+    solar = staging.stage_solar_with_fetch(landing.solar_docs).where("timestamp_utc is not null")
+    return solar.groupBy("latitude", "longitude", "timestamp_utc").agg(newest).select("*", "v.*").drop("v")
+
+
+def current_fact(landing: Landing) -> DataFrame:
+    """Fact rows from current readings only, one per location and hour."""
+    return fact_ops.build_fact(current_observations(landing), current_solar(landing))
+
+
 def fact_table(landing: Landing) -> DataFrame:
     """Fact rows, built from staged tables computed once each."""
     obs = staged_for_analysis(landing)
@@ -101,6 +115,12 @@ def stage_solar_all_parameters(spark: SparkSession, root: str, table: str | None
     return etl.write_staged_solar_wide(load_landing(spark, root), table or scratch_path(spark, "staged_solar_wide"))
 
 
+def stage_any_solar_parameter(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every parameter of the solar documents in long form, so that a new one needs no change; written to ``table``."""
+    staged = staging.stage_any_parameter(load_landing(spark, root).solar_docs)
+    return etl.replace_table(staged, table or scratch_path(spark, "staged_parameters"))
+
+
 def build_weather_fact(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The hourly fact table, written to ``table`` by UTC month.
 
@@ -109,6 +129,27 @@ def build_weather_fact(spark: SparkSession, root: str, table: str | None = None)
     return etl.write_month_partitioned(_fact(spark, root), table or scratch_path(spark, "weather_fact"))
 
 
+def answers_from_raw_files(spark: SparkSession, root: str, zone: str = "America/Toronto", out: str | None = None) -> DataFrame:
+    """From an archive of downloaded files, the table ``raw_files``, to the answers of the five reports.
+
+    There is no station register, so all local times are in ``zone``. Clean CSVs,
+    staged tables, findings, the fact table and the answers as CSV lie below ``out``.
+    """
+    raw, out = spark.read.parquet(table_path(root, "raw_files")), out or scratch_path(spark, "answers")
+    files = raw_files.observation_files(raw)
+    lines = raw_files.observation_rows(raw).join(files.select("file_id", "station_id", "landed_at"), "file_id")
+    typed = staging.type_observation_lines(lines, files, zone, carry=("line_no",)).drop("landed_at")
+    typed = etl.replace_table(typed, f"{out}/observation_lines")
+    solar = etl.replace_table(staging.stage_solar(raw_files.solar_documents(raw)), f"{out}/staged_solar")
+    export.write_per_source(typed, "file_id", f"{out}/clean/observations", order="line_no")
+    solar.write.mode("overwrite").options(**export.CSV_OPTIONS).csv(f"{out}/clean/solar")
+    etl.replace_table(quality.file_findings(files), f"{out}/findings")
+    staged = etl.replace_table(typed.select(*staging.OBS_COLUMNS), f"{out}/staged_observations")
+    fact = etl.write_fact(staged, solar, f"{out}/weather_fact")
+    export.export_report_csv(fact, f"{out}/reports")
+    return reports.all_answers(fact)
+
+
 def current_weather_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The fact table from current readings only, so that months fetched again don't inflate totals.
 
@@ -117,10 +158,7 @@ def current_weather_fact(spark: SparkSession, root: str, out: str | None = None)
     """
     landing = load_landing(spark, root)
     out = out or scratch_path(spark, "current_fact")
-    newest = F.max_by(F.struct("ghi_wm2", "dni_wm2", "dif_wm2"), F.struct("fetched_at", "doc_id")).alias("v")
-    solar = staging.stage_solar_with_fetch(landing.solar_docs).where("timestamp_utc is not null")
-    solar = solar.groupBy("latitude", "longitude", "timestamp_utc").agg(newest).select("*", "v.*").drop("v")
-    fact = etl.write_fact(current_observations(landing), solar, f"{out}/weather_fact")
+    fact = etl.write_fact(current_observations(landing), current_solar(landing), f"{out}/weather_fact")
     export.export_report_csv(fact, f"{out}/reports")
     return fact
 
@@ -216,6 +254,23 @@ def location_monthly_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.location_monthly_report(_fact(spark, root))
 
 
+def location_rank_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per location, how steadily irradiance rises with temperature, by their ranks."""
+    return reports.location_rank_correlation(materialize(current_fact(load_landing(spark, root))))
+
+
+def weather_condition_irradiance(spark: SparkSession, root: str) -> DataFrame:
+    """How much sunlight remains under each reported weather condition."""
+    landing = load_landing(spark, root)
+    lines = staging.observation_lines(landing.obs_rows, landing.obs_files, landing.stations)
+    typed = materialize(staging.type_observation_lines(lines, landing.stations, carry=("weather",)))
+    current = materialize(latest.latest_observations(typed))
+    kept = typed.join(current.select(*KEY, "file_id"), [*KEY, "file_id"], "left_semi")
+    parts = F.transform(F.split(F.lower("weather"), ","), strip_space)
+    conditions = kept.select(*KEY, F.explode(parts).alias("condition")).where("condition not in ('', 'na')").distinct()
+    return reports.weather_condition_irradiance(fact_ops.build_fact(current, current_solar(landing)), conditions)
+
+
 def windiest_hour_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Per location, the hour of day with the most high-wind rows."""
     return reports.windiest_hour_by_location(_fact(spark, root))
@@ -349,6 +404,17 @@ def station_register_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return quality.station_register_mismatches(lines, landing.stations)
 
 
+def sensor_fault_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Stations whose thermometer got stuck or shifted; their readings go to the table ``quarantine``."""
+    landing = load_landing(spark, root)
+    current = materialize(current_observations(landing))
+    runs = sensors.equal_runs(current)
+    breaks = sensors.level_breaks(stats.model_pairs(model_temperature(landing), landing.solar_points, current))
+    faults = materialize(sensors.sensor_faults(runs, breaks))
+    etl.replace_table(sensors.faulty_readings(current, runs, faults), quarantine or scratch_path(spark, "faulty_readings"))
+    return faults
+
+
 def late_landings(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Landings that arrived long after the month they report."""
     return quality.late_landings(load_landing(spark, root).obs_files, days)
@@ -379,6 +445,18 @@ def interpolate_temperature_gaps(spark: SparkSession, root: str, max_gap_hours:
     return series.interpolate_temperature_gaps(fill_hourly_gaps(spark, root, "none"), max_gap_hours)
 
 
+def neighbour_temperature_infill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each station's hourly temperatures with gaps of any length filled from the stations around it.
+
+    Writes the series to ``filled`` below ``out``, and to ``errors`` how far the estimates
+    and a straight line are from readings that were held out.
+    """
+    landing, out = load_landing(spark, root), out or scratch_path(spark, "infill")
+    filled = etl.replace_table(infill.fill_from_neighbours(current_observations(landing), landing.stations), f"{out}/filled")
+    etl.replace_table(infill.held_out_errors(filled), f"{out}/errors")
+    return filled.drop("straight_line")
+
+
 def high_wind_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive high-wind hours per station."""
     return series.high_wind_episodes(current_observations(load_landing(spark, root)))
@@ -397,6 +475,18 @@ def station_month_coverage(spark: SparkSession, root: str) -> DataFrame:
     return stats.station_month_coverage(staged_for_analysis(load_landing(spark, root)))
 
 
+def coverage_by_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """How many new station hours each monthly load brought.
+
+    The hours of each load are kept as bitmaps in ``table``, partitioned by load. A
+    repeated load replaces its own.
+    """
+    table = table or scratch_path(spark, "load_hours")
+    bitmaps = coverage.load_bitmaps(staged_observations_with_landing(load_landing(spark, root)))
+    bitmaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(table)
+    return coverage.coverage_by_load(spark.read.schema(bitmaps.schema).parquet(table))
+
+
 def solar_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Hours with a valid value per solar point and irradiance column."""
     return stats.solar_completeness(staged_solar(load_landing(spark, root)))
@@ -477,6 +567,14 @@ def tolerant_weather_fact(
     return etl.write_tolerant_fact(obs, solar, table or scratch_path(spark, "tolerant_fact"), degrees)
 
 
+def nearest_hour_weather_fact(spark: SparkSession, root: str, degrees: float = 0.05, table: str | None = None) -> DataFrame:
+    """Fact rows joined to the nearest point and the nearest solar hour, for stations off the full hour; written to ``table``."""
+    landing = load_landing(spark, root)
+    match = materialize(spatial.nearest_point_match(staged_observations(landing), staged_solar(landing), degrees))
+    fact = spatial.nearest_hour_fact(current_observations(landing), current_solar(landing), match)
+    return etl.write_month_partitioned(fact, table or scratch_path(spark, "nearest_hour_fact"))
+
+
 def station_proximity_clusters(spark: SparkSession, root: str, radius: float = 0.5) -> DataFrame:
     """Register stations grouped by chains of nearby stations."""
     return spatial.station_proximity_clusters(load_landing(spark, root).stations, radius)

@@ -162,13 +162,25 @@ def quality_findings(
     return out
 
 
-def landing_findings(obs_files: DataFrame, obs_rows: DataFrame) -> DataFrame:
-    """Header and time findings of observation landings as (source_file, check, detail)."""
-    columns = check_required_columns(obs_files).select(
+def _column_findings(obs_files: DataFrame) -> DataFrame:
+    return check_required_columns(obs_files).select(
         "source_file",
         F.lit("required_columns").alias("check"),
         F.array_join("missing", ", ").alias("detail"),
     )
+
+
+def file_findings(obs_files: DataFrame) -> DataFrame:
+    """Empty files and headers without required columns, as (source_file, check, detail)."""
+    empty = obs_files.where(F.col("byte_size") == 0)
+    return empty.select(F.col("file_name").alias("source_file"), F.lit("empty").alias("check"), F.lit(None).cast("string").alias("detail")).unionByName(
+        _column_findings(obs_files)
+    )
+
+
+def landing_findings(obs_files: DataFrame, obs_rows: DataFrame) -> DataFrame:
+    """Header and time findings of observation landings as (source_file, check, detail)."""
+    columns = _column_findings(obs_files)
     times = check_timestamps(obs_files, obs_rows).select(
         "source_file", "check", F.col("bad_rows").cast("string").alias("detail")
     )

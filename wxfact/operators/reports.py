@@ -215,3 +215,52 @@ def ghi_temperature_regression(fact: DataFrame) -> DataFrame:
             F.col("syy") > 0, F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))
         ).alias("r2"),
     )
+
+
+def location_rank_correlation(fact: DataFrame) -> DataFrame:
+    """Per location: complete pairs ``n`` and the correlation of the ranks of temperature and irradiance.
+
+    Equal values share the mean of their ranks. Null for fewer than two pairs or a constant variable.
+    """
+    place = Window.partitionBy(*LOCATION)
+
+    def mean_rank(value: str) -> Column:
+        ties = F.count("*").over(Window.partitionBy(*LOCATION, value))
+        return F.rank().over(place.orderBy(value)) + (ties - 1) / 2
+
+    ranked = complete_pairs(fact).select(*LOCATION, mean_rank("air_temp_c").alias("x"), mean_rank("ghi_wm2").alias("y"))
+    rated = ranked.groupBy(*LOCATION).agg(F.count("*").alias("n"), pearson("x", "y").alias("rank_correlation"))
+    everywhere = fact.select(*LOCATION).distinct()
+    return everywhere.join(rated, LOCATION, "left").select(*LOCATION, F.coalesce("n", F.lit(0)).alias("n"), "rank_correlation")
+
+
+def weather_condition_irradiance(fact: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Per reported condition: hours, mean irradiance, and its share of what is usual there at that time.
+
+    ``conditions`` lists the conditions of each location and hour. Usual is the mean
+    at the same place, in the same UTC month and at the same hour of day.
+    """
+    place = Window.partitionBy(*LOCATION, utc_month("timestamp_utc"), hour_of_day("timestamp_utc"))
+    sunny = fact.where(F.col("ghi_wm2").isNotNull()).select(*LOCATION, "timestamp_utc", "ghi_wm2", F.avg("ghi_wm2").over(place).alias("usual"))
+    return sunny.join(conditions, [*LOCATION, "timestamp_utc"]).groupBy("condition").agg(
+        F.count("*").alias("hours"),
+        F.avg("ghi_wm2").alias("mean_ghi"),
+        (F.sum("ghi_wm2") / F.nullif(F.sum("usual"), F.lit(0.0))).alias("sun_share"),
+    )
+
+
+def all_answers(fact: DataFrame) -> DataFrame:
+    """The five reports in one table: report, rank, label (day or hour), value, ghi_wm2."""
+    day, none = F.date_format("day", "yyyy-MM-dd"), F.lit(None)
+
+    def rows(report: int, df: DataFrame, label: Column, value: str, rank: Column, ghi: Column) -> DataFrame:
+        number = F.lit(report).alias("report")
+        return df.select(number, rank.cast("int").alias("rank"), label.cast("string").alias("label"), F.col(value).cast("double").alias("value"), ghi.cast("double").alias("ghi_wm2"))
+
+    return (
+        rows(1, best_solar_day(fact), day, "avg_solar_score", F.lit(1), none)
+        .union(rows(2, top_ghi_day(fact), day, "total_ghi", F.lit(1), none))
+        .union(rows(3, windiest_hour(fact), F.col("hour_of_day"), "events", F.lit(1), none))
+        .union(rows(4, temperature_ghi_correlation(fact), none, "correlation", F.lit(1), none))
+        .union(rows(5, top_temperature_anomalies(fact), F.col("hour_of_day"), "temp_anomaly_c", F.col("rank"), F.col("ghi_wm2")))
+    )

@@ -9,7 +9,7 @@ location depends on how dense the points are, not on how many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxfact.operators.fact import derive_fact_columns, baseline_value
@@ -122,6 +122,47 @@ def tolerant_fact(obs: DataFrame, solar: DataFrame, degrees: float = 0.05) -> Da
     return derive_fact_columns(joined, baseline_value(obs), extra=["solar_latitude", "solar_longitude"])
 
 
+def nearest_in_time(left: DataFrame, right: DataFrame, keys: list[str], minutes: int) -> DataFrame:
+    """Each ``left`` row with the ``right`` row of equal ``keys`` nearest to it in time, as the struct ``partner``.
+
+    Both have ``timestamp_utc``. Partners are at most ``minutes`` away; of two
+    equally near ones the earlier is taken. Both sides are merged into one ordered
+    series for each key, in which the partners stand next to the row, so no pairs are
+    listed. A series is as long as the calendar has hours.
+    """
+    one, other = F.struct(*left.columns), F.struct(*right.columns)
+    at, span = F.unix_micros("timestamp_utc"), minutes * 60_000_000
+    sides = left.select(*keys, at.alias("_at"), one.alias("_row"), F.lit(None).cast(right.select(other).schema[0].dataType).alias("partner"))
+    both = sides.unionByName(right.select(*keys, at.alias("_at"), other.alias("partner")), allowMissingColumns=True)
+    series = Window.partitionBy(*keys).orderBy("_at")
+    nearest = both.withColumns(
+        {
+            "_before": F.last("partner", ignorenulls=True).over(series.rangeBetween(-span, 0)),
+            "_after": F.first("partner", ignorenulls=True).over(series.rangeBetween(0, span)),
+        }
+    ).where(F.col("_row").isNotNull())
+    ahead = F.unix_micros("_after.timestamp_utc") - F.col("_at")
+    behind = F.col("_at") - F.unix_micros("_before.timestamp_utc")
+    partner = F.when(F.col("_before").isNull() | (ahead < behind), F.col("_after")).otherwise(F.col("_before"))
+    return nearest.select("_row.*", partner.alias("partner")).where(F.col("partner").isNotNull())
+
+
+def nearest_hour_fact(current: DataFrame, solar: DataFrame, match: DataFrame, minutes: int = 30) -> DataFrame:
+    """Fact rows joining each current observation to the nearest solar hour of its matched point.
+
+    ``solar`` has one row per location and hour, ``match`` is what
+    ``nearest_point_match`` returns.
+    """
+    places = match.select(
+        F.col("obs_latitude").alias("latitude"), F.col("obs_longitude").alias("longitude"), "solar_latitude", "solar_longitude"
+    )
+    o = current.select("timestamp_utc", "latitude", "longitude", "air_temp_c", "wind_speed_kmh").join(places, ["latitude", "longitude"])
+    s = solar.select("timestamp_utc", F.col("latitude").alias("solar_latitude"), F.col("longitude").alias("solar_longitude"), "ghi_wm2", "dni_wm2", "dif_wm2")
+    joined = nearest_in_time(o, s, ["solar_latitude", "solar_longitude"], minutes)
+    rows = joined.select(*o.columns, "partner.ghi_wm2", "partner.dni_wm2", "partner.dif_wm2", F.col("partner.timestamp_utc").alias("solar_timestamp_utc"))
+    return derive_fact_columns(rows, baseline_value(current), extra=["solar_timestamp_utc", "solar_latitude", "solar_longitude"])
+
+
 def station_proximity_clusters(stations: DataFrame, radius: float = 0.5) -> DataFrame:
     """Connected components of stations linked when at most ``radius`` degrees apart.
 

@@ -45,15 +45,15 @@ def observation_lines(obs_rows: DataFrame, obs_files: DataFrame, stations: DataF
 
 
 def type_observation_lines(
-    lines: DataFrame, stations: DataFrame, zone: str | None = None, standard: bool = False
+    lines: DataFrame, stations: DataFrame, zone: str | None = None, standard: bool = False, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Typed staged columns from raw observation lines (see ``observation_lines``).
 
     Local times are read in each station's ``tz_name``, or in ``zone`` for all
     rows when given (an IANA name or a fixed offset such as ``-05:00``, which
     reads the times as true standard time). ``standard`` reads them as each
-    station's standard time all year. ``landed_at`` is kept after the staged
-    columns. ``stations`` names the zones whose clock changes are needed.
+    station's standard time all year. ``landed_at`` and the columns of ``carry`` are
+    kept after the staged columns. ``stations`` names the zones whose clock changes are needed.
     """
     if zone is not None:
         lines, stations = lines.withColumn("tz_name", F.lit(zone)), stations.sparkSession.range(1).select(F.lit(zone).alias("tz_name"))
@@ -71,6 +71,7 @@ def type_observation_lines(
         parse_decimal("temp_c").alias("air_temp_c"),
         parse_decimal("wind_spd_kmh").alias("wind_speed_kmh"),
         "landed_at",
+        *carry,
     )
 
 
@@ -218,3 +219,25 @@ def stage_solar_with_fetch(solar_docs: DataFrame) -> DataFrame:
 def stage_solar_all_parameters_with_fetch(solar_docs: DataFrame) -> DataFrame:
     """``stage_solar_all_parameters`` rows with the document's ``fetched_at``."""
     return _stage_solar(solar_docs, REQUESTED_PARAMETERS, carry=("fetched_at",))
+
+
+def stage_any_parameter(solar_docs: DataFrame) -> DataFrame:
+    """One row per valid document, parameter and hour key, whatever the parameters are called.
+
+    Parameters are read as a map of texts, each of which is then read as a map of
+    hours. So no name is declared, and a parameter that holds something else gives
+    no rows and spoils no other. Values follow the same rules as in ``stage_solar``.
+    """
+    texts = F.from_json("body", "properties struct<parameter: map<string,string>>").properties.parameter
+    docs = parse_solar_documents(solar_docs).select(
+        F.col("point_id").cast("long").alias("point_id"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "latitude",
+        "longitude",
+        F.when(valid_document(), texts).alias("parameters"),
+    )
+    named = docs.select("point_id", "doc_id", "latitude", "longitude", F.explode("parameters").alias("parameter", "hours"))
+    hours = F.explode(F.from_json("hours", "map<string,string>")).alias("hour_key", "text")
+    rows = named.select("point_id", "doc_id", "parameter", "latitude", "longitude", hours)
+    timed = rows.withColumns({"timestamp_utc": parse_hour_key("hour_key"), "value": _measure(F.col("text"))})
+    return timed.select("point_id", "doc_id", "parameter", "hour_key", "timestamp_utc", "latitude", "longitude", "value")
