@@ -33,6 +33,9 @@ def daily_cycles(current: DataFrame) -> DataFrame:
     return joined.select("station_id", "mean_temp", "mean_wind", *cols)
 
 
+CLUSTERS = "station_id long, cluster int, mean_temp double, mean_wind double, distance double"
+
+
 def station_climate_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster stations by their standardised daily cycles.
 
@@ -40,6 +43,8 @@ def station_climate_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> D
     wind, and its distance to the cluster centre in standardised units.
     """
     profiles = daily_cycles(current)
+    if profiles.isEmpty():
+        return current.sparkSession.createDataFrame([], CLUSTERS)
     features = [f"t{h}" for h in HOURS] + [f"w{h}" for h in HOURS]
     pipeline = Pipeline(
         stages=[

@@ -50,15 +50,24 @@ def forecast_features(fact: DataFrame, model_wide: DataFrame) -> DataFrame:
     )
 
 
+FORECAST = (
+    "latitude double, longitude double, day date, predicted_avg_solar_score double, actual_avg_solar_score double, held_out boolean"
+)
+
+
 def solar_score_forecast(fact: DataFrame, model_wide: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Fit on the earliest ``train_share`` of days and predict every location-day and the day after the last.
 
     Returns latitude, longitude, day, the predicted mean score, the actual one
-    (null when the day has no score) and whether the day is held out.
+    (null when the day has no score) and whether the day is held out. Without a
+    scored day there are no rows.
     """
     data = forecast_features(fact, model_wide).withColumn("d", F.unix_date("day")).checkpoint(eager=True)
     known = data.where(F.col("score").isNotNull())
-    cut = known.approxQuantile("d", [train_share], 0.001)[0]
+    cuts = known.approxQuantile("d", [train_share], 0.001)
+    if not cuts:  # nothing to learn from
+        return data.sparkSession.createDataFrame([], FORECAST)
+    cut = cuts[0]
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),

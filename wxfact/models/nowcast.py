@@ -50,17 +50,23 @@ FEATURES = (
 )
 
 
+SCORED = "station_id long, timestamp_utc timestamp, wind_speed_kmh double, probability double, prediction int, label int, held_out boolean"
+
+
 def high_wind_nowcast(current: DataFrame, train_share: float = 0.8, threshold: float = HIGH_WIND_KMH) -> DataFrame:
     """Train on the earliest ``train_share`` of labelled hours and score every station hour.
 
     Returns station_id, timestamp_utc, wind_speed_kmh, probability of reaching
     the threshold next hour, the 0/1 prediction, the label where known, and
     whether the row is in the held-out (later) period. High-wind hours are rare,
-    so the classes are weighted to balance.
+    so the classes are weighted to balance. Without a labelled hour there are no rows.
     """
     data = nowcast_features(current, threshold).withColumn("t", F.unix_seconds("timestamp_utc")).checkpoint(eager=True)
     labelled = data.where(F.col("label").isNotNull())
-    cut = labelled.approxQuantile("t", [train_share], 0.001)[0]
+    cuts = labelled.approxQuantile("t", [train_share], 0.001)
+    if not cuts:  # nothing to learn from
+        return data.sparkSession.createDataFrame([], SCORED)
+    cut = cuts[0]
     train = labelled.where(F.col("t") <= cut)
     positive = train.agg(F.avg("label")).first()[0] or 0.0
     weight = F.when(F.col("label") == 1, 0.5 / max(positive, 1e-6)).otherwise(0.5 / max(1 - positive, 1e-6))

@@ -556,7 +556,87 @@ def over_staged_both(body: str) -> str:
     return _with(body, ("staged_observations", STAGED_OBSERVATIONS), ("staged_solar", STAGED_SOLAR))
 
 
+# Per location and solar hour, the values of the latest document, then the largest doc_id.
+CURRENT_SOLAR = """
+SELECT latitude, longitude, timestamp_utc, ghi_wm2, dni_wm2, dif_wm2
+FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY s.latitude, s.longitude, s.timestamp_utc
+                                   ORDER BY d.fetched_at DESC, s.doc_id DESC) AS rn
+    FROM staged_solar s JOIN solar_docs d ON d.doc_id = s.doc_id
+    WHERE s.timestamp_utc IS NOT NULL
+) WHERE rn = 1
+"""
+FACT_MEASURES = """
+o.air_temp_c, o.wind_speed_kmh, s.ghi_wm2, s.dni_wm2, s.dif_wm2,
+o.air_temp_c - (SELECT avg(air_temp_c) FROM current_observations) AS temp_anomaly_c,
+CASE WHEN o.wind_speed_kmh >= 50 THEN 1 ELSE 0 END AS wind_flag_high,
+(s.ghi_wm2 + s.dni_wm2) / 2 AS solar_score
+"""
+CURRENT_FACT = f"""
+SELECT o.timestamp_utc, o.latitude, o.longitude, {FACT_MEASURES}
+FROM current_observations o JOIN current_solar s USING (latitude, longitude, timestamp_utc)
+"""
+
+
+def over_current_fact(body: str) -> str:
+    return _with(
+        body,
+        ("staged_observations", STAGED_OBSERVATIONS),
+        ("staged_solar", STAGED_SOLAR),
+        ("current_observations", CURRENT_OBSERVATIONS),
+        ("current_solar", CURRENT_SOLAR),
+        ("point_match", NEAREST_POINT_MATCH),
+        ("current_fact", CURRENT_FACT),
+    )
+
+
+LOCATION_RANK_CORRELATION = """
+SELECT latitude, longitude, count(x)::BIGINT AS n,
+       CASE WHEN count(x) >= 2 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation
+FROM (
+    SELECT f.latitude, f.longitude, r.x, r.y
+    FROM current_fact f LEFT JOIN (
+        SELECT latitude, longitude, timestamp_utc,
+               rank() OVER (PARTITION BY latitude, longitude ORDER BY air_temp_c)
+                   + (count(*) OVER (PARTITION BY latitude, longitude, air_temp_c) - 1) / 2.0 AS x,
+               rank() OVER (PARTITION BY latitude, longitude ORDER BY ghi_wm2)
+                   + (count(*) OVER (PARTITION BY latitude, longitude, ghi_wm2) - 1) / 2.0 AS y
+        FROM current_fact WHERE air_temp_c IS NOT NULL AND ghi_wm2 IS NOT NULL
+    ) r USING (latitude, longitude, timestamp_utc)
+)
+GROUP BY ALL
+"""
+# Every pair at most half an hour apart, then the nearest, the earlier one first.
+NEAREST_HOUR_WEATHER_FACT = f"""
+SELECT o.timestamp_utc, o.latitude, o.longitude, {FACT_MEASURES},
+       s.timestamp_utc AS solar_timestamp_utc, s.latitude AS solar_latitude, s.longitude AS solar_longitude
+FROM current_observations o
+JOIN point_match m ON m.obs_latitude = o.latitude AND m.obs_longitude = o.longitude
+JOIN current_solar s ON s.latitude = m.solar_latitude AND s.longitude = m.solar_longitude
+    AND s.timestamp_utc BETWEEN o.timestamp_utc - INTERVAL 30 MINUTE AND o.timestamp_utc + INTERVAL 30 MINUTE
+QUALIFY row_number() OVER (PARTITION BY o.latitude, o.longitude, o.timestamp_utc
+                           ORDER BY abs(epoch_us(s.timestamp_utc) - epoch_us(o.timestamp_utc)), s.timestamp_utc) = 1
+"""
+COVERAGE_BY_LOAD = """
+SELECT * FROM (WITH hours AS (
+    SELECT o.station_id, o.timestamp_utc, strftime(timezone('UTC', f.landed_at), '%Y-%m') AS load_month, count(*) AS n
+    FROM staged_observations o JOIN obs_files f ON f.file_id = o.file_id
+    WHERE o.timestamp_utc IS NOT NULL GROUP BY ALL
+), first_seen AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id, timestamp_utc ORDER BY load_month) = 1 AS is_new FROM hours
+), loads AS (
+    SELECT station_id, load_month, sum(n)::BIGINT AS rows, count(*)::BIGINT AS hours_in_load,
+           count(*) FILTER (is_new)::BIGINT AS new_hours
+    FROM first_seen GROUP BY ALL
+)
+SELECT *, (sum(new_hours) OVER (PARTITION BY station_id ORDER BY load_month))::BIGINT AS total_hours FROM loads)
+"""
+
 RESULT_SQL = {
+    "current_weather_fact": over_current_fact("SELECT * FROM current_fact"),
+    "location_rank_correlation": over_current_fact(LOCATION_RANK_CORRELATION),
+    "nearest_hour_weather_fact": over_current_fact(NEAREST_HOUR_WEATHER_FACT),
+    "coverage_by_load": over_staged_observations(COVERAGE_BY_LOAD),
     "stage_observations": STAGED_OBSERVATIONS,
     "stage_solar": STAGED_SOLAR,
     "build_weather_fact": over_fact("SELECT * FROM weather_fact"),
