@@ -17,7 +17,7 @@ from wxfact.llm.mixing import pattern_of, plan_mix, with_copies
 from wxfact.llm.negatives import hard_negatives
 from wxfact.llm.packing import cut_documents, pack
 from wxfact.llm.pieces import decode, encode, ship
-from wxfact.llm.pseudonyms import pseudonymise
+from wxfact.llm.pseudonyms import pseudonymise, secret_key
 from wxfact.llm.quality import base_failed, count_rules, first_failure, order_rules, text_rules, with_counts
 from wxfact.llm.scoring import score_texts
 from wxfact.llm.shards import reshard
@@ -83,9 +83,12 @@ def label_languages(spark: SparkSession, root: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.spans")
 
 
-def pseudonymise_documents(spark: SparkSession, root: str, key: str = "wxfact") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms; ``changed`` marks those that had any."""
-    docs = _table(spark, root, "documents").withColumn("_safe", pseudonymise(F.col("text"), key))
+def pseudonymise_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms; ``changed`` marks those that had any.
+
+    Without a ``key``, that of ``pseudonyms.secret_key`` is used.
+    """
+    docs = _table(spark, root, "documents").withColumn("_safe", pseudonymise(F.col("text"), key or secret_key()))
     changed = F.coalesce(F.col("text") != F.col("_safe"), F.lit(False))
     return docs.select("doc_id", F.col("_safe").alias("text"), changed.alias("changed"))
 

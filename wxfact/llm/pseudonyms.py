@@ -10,13 +10,17 @@ digits from a keyed hash. All of it is built from Spark's own expressions.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-SSN = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)"
-DATE = r"(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-[0-3]\d|[0-3]\d/(?:0[1-9]|1[0-2])/(?:19|20)\d\d)(?![\d/-])"
+SSN = r"(?:(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)|(?!000|666|9)\d{3} (?!00)\d\d (?!0000)\d{4}(?! ?\d))"
+MONTH = r"(?:0[1-9]|1[0-2])"
+DATE = rf"(?:(?:19|20)\d\d-{MONTH}-[0-3]\d|(?:[0-3]\d/{MONTH}|{MONTH}/[0-3]\d)/(?:19|20)\d\d)(?![\d/-])"
 LOCAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 # Card numbers as they are printed: unbroken, 4-6-5 or 4-6-4, 6-13, and any row of fours, in which _card looks for the number.
 FOUR = rf"\d{{4}}(?!\d|[ -]\d{{6}}[ -]\d{{4}})(?!(?<=(?:19|20)\d\d)-\d\d-\d\d(?!\d))"
@@ -24,25 +28,31 @@ CARD = (
     rf"(?:\d{{13,19}}(?!\d)|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}(?!\d)|\d{{6}}[ -]\d{{13}}(?!\d)"
     rf"|{FOUR}(?:[ -]{FOUR}){{3,}}(?:[ -](?!{SSN}|{LOCAL_PHONE})\d{{3}}(?!\d))?)"
 )
+# Names before credentials; what follows needs a digit, or an equals sign right before it.
+NAMED = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]key)"
 # What each kind of value looks like; the first that fits counts.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "secret": r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"
-    r"|(?<=(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[^\s\"'=]*\d)[^\s\"'=]{8,}",
+    rf"|(?<={NAMED} ?[=:] ?[\"']?|(?i:bearer) )(?=[^\s\"'=]*\d)[^\s\"'=]{{8,}}|(?<={NAMED}=[\"']?)[^\s\"'=]{{8,}}",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)",
     "ssn": rf"(?<!\d)(?<!\d-){SSN}",
     "date": rf"(?<![\d/.-]){DATE}",
     "phone": rf"(?<![\d+])(?:\+\d{{1,3}}[ .-]?)?{LOCAL_PHONE}"
-    r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    # Ten digits in a row as North American numbers go, unless they start with a year and month.
+    rf"|(?<![\w+./-])(?!(?:19|20)\d\d{MONTH})[2-9]\d\d[2-9]\d{{6}}(?![\w/-]|\.\d)",
     # Other groupings count only where no value of a known format stands among the digits.
     "card": rf"(?<![\d+]){CARD}"
     rf"|(?<![\d+])(?<!\d[ -])(?!(?:\d{{1,18}}[ -]){{1,18}}(?:{CARD}|{SSN}|{DATE}|{LOCAL_PHONE}))\d(?:[ -]?\d){{12,18}}(?![ -]?\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Cheap test that every text with such a value passes.
-HINT = r"[0-9@]|A[KS]IA|(?i:passw|secret|token|api_key)"
+HINT = r"[0-9@]|A[KS]IA|(?i:passw|pwd|secret|token|api[_-]?key|access[_-]key|bearer)"
 # Days from 1900-01-01 that dates are permuted among: the factors of the network's halves.
 DAYS = (270, 271)
+# Those of them before 2100.
+TWO_CENTURIES = 73_049
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -154,12 +164,26 @@ def _ip(match: Column, key: str, back: bool) -> Column:
 
 
 def _date(match: Column, key: str, back: bool) -> Column:
+    """Permute until the result is before 2100 and reads the same way round.
+
+    A date with the month first is only told from others by a day above 12, so it becomes another such date.
+    """
+    first, day_first = F.lit("1900-01-01").cast("date"), F.try_to_date(match, "dd/MM/yyyy")
     iso = match.substr(5, 1) == "-"
-    day = F.datediff(F.coalesce(F.try_to_date(match, "yyyy-MM-dd"), F.try_to_date(match, "dd/MM/yyyy")), F.lit("1900-01-01").cast("date"))
+    month_first = ~iso & day_first.isNull()
+    day = F.datediff(F.coalesce(F.try_to_date(match, "yyyy-MM-dd"), day_first, F.try_to_date(match, "MM/dd/yyyy")), first)
     left, right = (F.lit(n).cast("long") for n in DAYS)
-    other = F.date_add(F.lit("1900-01-01").cast("date"), permute(day.cast("long"), left, right, f"{key}/date", back).cast("int"))
-    shown = F.when(iso, F.date_format(other, "yyyy-MM-dd")).otherwise(F.date_format(other, "dd/MM/yyyy"))
-    return F.coalesce(shown, match)
+
+    def step(value: Column) -> Column:
+        return permute(value, left, right, f"{key}/date", back)
+
+    def fits(value: Column) -> Column:
+        return (value < TWO_CENTURIES) & (~month_first | (F.dayofmonth(F.date_add(first, value.cast("int"))) > 12))
+
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(40)), step(day.cast("long")), lambda now, _: F.when(fits(now), now).otherwise(step(now)))
+    other = F.date_add(first, walked.cast("int"))
+    shown = F.when(iso, F.date_format(other, "yyyy-MM-dd")).when(month_first, F.date_format(other, "MM/dd/yyyy"))
+    return F.coalesce(shown.otherwise(F.date_format(other, "dd/MM/yyyy")), match)
 
 
 def _email(match: Column, key: str) -> Column:
@@ -189,6 +213,15 @@ def _replacement(match: Column, key: str, back: bool) -> Column:
     return result.otherwise(match if back else _secret(match, key))
 
 
+def secret_key() -> str:
+    """The key in the environment variable PSEUDONYM_KEY, or a new random one.
+
+    Whoever has the key can undo the pseudonyms; with a random one nobody can, and
+    another run gives other pseudonyms.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+
+
 def pseudonymise(text: Column, key: str, back: bool = False) -> Column:
     """``text`` with its personal data replaced; everything else stays as it is.
 
