@@ -16,7 +16,7 @@ from wxfact.llm.jobs import SOURCE_WEIGHTS
 from wxfact.llm.languages import UNDETERMINED, identify, train
 from wxfact.llm.mixing import mixed
 from wxfact.llm.pieces import encode, ship
-from wxfact.llm.pseudonyms import pseudonymise
+from wxfact.llm.pseudonyms import pseudonymise, secret_key
 from wxfact.llm.simhash import near_duplicates
 from wxfact.llm.storage import stored
 from wxfact.llm.text import count_words
@@ -46,7 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in texts by pseudonyms and bring n_chars up to date."""
-    safe = docs.withColumn("text", pseudonymise(F.col("text"), key="wxfact"))
+    safe = docs.withColumn("text", pseudonymise(F.col("text"), key=secret_key()))
     return safe.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else safe
 
 
