@@ -167,6 +167,7 @@ class WordScores(dict):
     def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For all words of ``texts``: scores, lengths in bytes, and the number of words of each text."""
         if len(self) > REMEMBERED:
+            self.clear()
             self.__init__(self.model)
         numbers, counts = [], []
         for text in texts:
