@@ -187,6 +187,7 @@ class WordScores(dict):
         for grams in _grams(data):
             # A gram counts for the word it starts in or just before; bucket -1 is the row of zeros.
             grams = np.append(grams, np.full(len(data) - len(grams), -1, np.int32))
+            grams[-1] = -1  # the last space stands before no word
             scores += np.add.reduceat(self.table[grams], starts - 1, axis=0)
         # Grams of several orders repeat the same evidence.
         scores /= len(ORDERS)
