@@ -82,14 +82,13 @@ def test_merge_into_current(spark, root, tmp_path):
 
 def test_quarantine_tables(spark, root, tmp_path):
     staged = jobs.stage_observations(spark, root)
-    counts = etl.write_quarantine(staged, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
+    marked = etl.write_quarantine(staged, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
     accepted = spark.read.parquet(str(tmp_path / "accepted"))
     held = spark.read.parquet(str(tmp_path / "quarantine"))
     assert accepted.count() + held.count() == staged.count()
     assert same_bag(accepted.unionByName(held.drop("reasons")), staged)
-    per_reason = {r.reason: r["count"] for r in counts.collect()}
-    exploded = held.select(F.explode("reasons").alias("r")).groupBy("r").count().collect()
-    assert per_reason == {r.r: r["count"] for r in exploded}
+    assert held.where(F.size("reasons") == 0).isEmpty()
+    assert same_bag(marked, jobs.quarantine_observations(spark, root))
 
 
 def test_wide_solar_and_tolerant_fact_tables(spark, root, tmp_path):
