@@ -25,6 +25,8 @@ ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 64 << 10
 # Encoded words that a worker remembers, about.
 REMEMBERED = 200_000
+# Stands between words that are encoded in one call: a control character that texts hardly hold, with an id of its own.
+MARK = b"\x01"
 
 
 class WordEncoder:
@@ -36,20 +38,28 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known = Memory(lambda word: self._ids([word])[0], REMEMBERED)
+        self.known = Memory(self._ids, REMEMBERED)
+        self.mark = np.frombuffer(self._ids(MARK), "<u4")[0]
 
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def _ids(self, words: bytes) -> bytes:
+        encoded = self.tokenizer.encode_batch_fast([words.decode()], add_special_tokens=False)
+        return np.array(encoded[0].ids, "<u4").tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``, encoded in one call, which takes less than half the time of one each."""
+        ids = self._ids((b" " + MARK + b" ").join(words))
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark)).tolist()
+        starts = [0, *(e + 4 for e in ends)]
+        self.known.update(zip(words, (ids[a:b] for a, b in zip(starts, [*ends, len(ids)], strict=True)), strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.split() for t in texts]
         self.known.trim()
-        new = [w for w in set().union(*words).difference(self.known) if w not in self.known.older]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            self.known.update(zip(some, self._ids(some), strict=True))
+        # Words that hold the mark themselves are encoded alone, when they are looked up.
+        new = [w for w in set().union(*words).difference(self.known) if w not in self.known.older and MARK not in w]
+        for at in range(0, len(new), 64):
+            self._learn(new[at : at + 64])
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
