@@ -38,6 +38,11 @@ def windows(streams: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarr
     return np.where(inputs < 0, start, inputs), flat[first[:, None] + np.arange(STRIDE + 1, 2 * STRIDE + 1)]
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, kept as an axis of one; a product with ones is faster than ``sum``."""
+    return x @ np.ones((x.shape[-1], 1), np.float32)
+
+
 class AttentionModel:
     """Weights and classes; ``counts`` are the training counts of all token ids."""
 
@@ -64,7 +69,7 @@ class AttentionModel:
             "bias": np.log(np.bincount(self.classes, smooth, ALONE + SHARED) + 1e-9).astype(np.float32),
         }
         later = np.arange(2 * STRIDE) > STRIDE + np.arange(STRIDE)[:, None]
-        self.mask = np.where(later, np.float32(-1e9), np.float32(0))
+        self.seen = np.where(later, np.float32(0), np.float32(1))
 
     def _forward(self, inputs: np.ndarray) -> tuple:
         w = self.weights
@@ -72,10 +77,10 @@ class AttentionModel:
         x += w["place"]
         own = x[:, STRIDE:]
         a = (own @ w["query"]) @ x.transpose(0, 2, 1)
-        a += self.mask
-        a -= a.max(axis=2, keepdims=True)
+        np.clip(a, -60, 60, out=a)  # keeps the exponentials within range
         np.exp(a, out=a)
-        a /= a.sum(axis=2, keepdims=True)
+        a *= self.seen
+        a *= 1 / _row_sums(a)
         both = np.concatenate([own, a @ x], axis=2)
         h = both.reshape(-1, 2 * WIDTH) @ w["up"]
         h /= 1 + np.abs(h)  # within -1 and 1, so that no exponential of the logits overflows
@@ -90,18 +95,19 @@ class AttentionModel:
             logits = self._forward(inputs[at : at + 512])[-1]
             target = np.maximum(targets[at : at + 512], 0)
             own = logits[np.arange(len(logits)), self.classes[target].ravel()]
-            whole = np.log(np.exp(logits, out=logits).sum(axis=1))
+            whole = np.log(_row_sums(np.exp(logits, out=logits))[:, 0])
             found[at : at + 512] = (own - whole).reshape(target.shape) + self.within[target]
         return np.where(targets < 0, 0, found) / np.float32(np.log(10))
 
-    def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+        """For each table of weights the rows that the batch touches, and their gradients."""
         w = self.weights
         x, a, both, h, logits = self._forward(inputs)
         known = (targets >= 0).ravel()
-        g = np.exp(logits)
-        g /= g.sum(axis=1, keepdims=True)
-        g[np.arange(len(g)), self.classes[np.maximum(targets, 0)].ravel()] -= 1
-        g *= known[:, None] / np.float32(max(1, known.sum()))
+        share = known[:, None] / np.float32(max(1, known.sum()))
+        g = np.exp(logits, out=logits)
+        g *= share / _row_sums(g)
+        g[np.arange(len(g)), self.classes[np.maximum(targets, 0)].ravel()] -= share[:, 0]
         flat, own = both.reshape(-1, 2 * WIDTH), x[:, STRIDE:]
         grads = {"out": h.T @ g, "bias": g.sum(axis=0)}
         dh = (g @ w["out"].T) * (1 - np.abs(h)) ** 2
@@ -109,18 +115,21 @@ class AttentionModel:
         dboth = (dh @ w["up"].T).reshape(both.shape)
         dread = dboth[:, :, WIDTH:]
         da = dread @ x.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+        ds = a * (da - _row_sums(da * a))
         dq = ds @ x
         grads["query"] = own.reshape(-1, WIDTH).T @ dq.reshape(-1, WIDTH)
         dx = ds.transpose(0, 2, 1) @ (own @ w["query"]) + a.transpose(0, 2, 1) @ dread
         dx[:, STRIDE:] += dboth[:, :, :WIDTH] + dq @ w["query"].T
         grads["place"] = dx.sum(axis=0)
-        grads["embed"] = np.zeros_like(w["embed"])
-        np.add.at(grads["embed"], inputs, dx)
-        return grads
+        # Equal tokens stand together after sorting, so that each run is summed at once.
+        order = np.argsort(inputs, axis=None, kind="stable")
+        tokens = inputs.ravel()[order]
+        begins = np.flatnonzero(np.diff(tokens, prepend=tokens[:1] + 1))
+        summed = np.add.reduceat(dx.reshape(-1, WIDTH)[order], begins)
+        return {"embed": (tokens[begins], summed), **{name: (slice(None), g) for name, g in grads.items()}}
 
     def fit(
-        self, streams: list[np.ndarray], start: int, least: int, span: tuple[float, float] = (0, 1), batch: int = 128, rate: float = 0.01
+        self, streams: list[np.ndarray], start: int, least: int, span: tuple[float, float] = (0, 1), batch: int = 256, rate: float = 0.01
     ) -> None:
         """Adam on every window of ``streams`` in random order, over again until ``least`` steps are done.
 
@@ -132,24 +141,19 @@ class AttentionModel:
         steps = max(least, -(-len(inputs) // batch))
         rng = np.random.default_rng(1)
         order = np.concatenate([rng.permutation(len(inputs)) for _ in range(-(-steps * batch // len(inputs)))])
-        # Only the subwords that occur have gradients.
-        whole = self.weights["embed"]
-        used, inputs = np.unique(inputs, return_inverse=True)
-        self.weights["embed"] = whole[used]
+        self.weights = {name: w.copy() for name, w in self.weights.items()}
         first = {n: np.zeros_like(x) for n, x in self.weights.items()}
         second = {n: np.zeros_like(x) for n, x in self.weights.items()}
+        # Small numbers are sorted by their digits, in linear time.
+        inputs = inputs.astype(np.min_scalar_type(len(self.classes)))
         for step in range(1, steps + 1):
             drawn = order[(step - 1) * batch : step * batch]
             done = span[0] + (span[1] - span[0]) * (step - 1) / steps
-            pace = rate * min(1.0, 2 * (1 - done))
-            for name, g in self._gradients(inputs[drawn], targets[drawn]).items():
-                first[name] += 0.1 * (g - first[name])
-                second[name] += 0.01 * (g * g - second[name])
-                m, s = first[name] / (1 - 0.9**step), second[name] / (1 - 0.99**step)
-                self.weights[name] = self.weights[name] - (pace * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
-        whole = whole.copy()
-        whole[used] = self.weights["embed"]
-        self.weights["embed"] = whole
+            pace = np.float32(rate * min(1.0, 2 * (1 - done)) / (1 - 0.9**step))
+            for name, (rows, g) in self._gradients(inputs[drawn], targets[drawn]).items():
+                first[name][rows] = m = 0.9 * first[name][rows] + 0.1 * g
+                second[name][rows] = s = 0.99 * second[name][rows] + 0.01 * g * g
+                self.weights[name][rows] -= pace * m / (np.sqrt(s / np.float32(1 - 0.99**step)) + np.float32(1e-8))
 
     def rows(self) -> np.ndarray:
         """All weights as one table of ``WIDTH`` columns."""
