@@ -12,26 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wxfact.streaming.batches import read_batches, write_batch
 from wxfact.streaming.landings import read_landing_stream
 
 STATE = "station_id long, last_landing timestamp, clock timestamp, batch long"
 EVENTS = "station_id long, last_landing timestamp, alert_at timestamp, resumed_at timestamp, batch long"
 
 
-def _write_batch(df: DataFrame, path: str, batch: int) -> None:
-    numbered = df.withColumn("batch", F.lit(batch).cast("long"))
-    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
-
-
-def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def watch_batch(landings: DataFrame, batch: int, out: str, days: int) -> None:
     """Note silences that begin or end with the landings of one batch.
 
@@ -39,7 +26,7 @@ def watch_batch(landings: DataFrame, batch: int, out: str, days: int) -> None:
     lines move too.
     """
     spark = landings.sparkSession
-    state = _read(spark, STATE, f"{out}/state").where(F.col("batch") < batch)
+    state = read_batches(spark, STATE, f"{out}/state").where(F.col("batch") < batch)
     state = state.where(F.col("batch") == state.agg(F.max("batch")).scalar()).drop("batch")
     limit = F.make_dt_interval(days=F.lit(days))
     clock = landings.select(F.col("landed_at").alias("clock")).union(state.select("clock")).agg(F.max("clock")).first()[0]
@@ -53,10 +40,10 @@ def watch_batch(landings: DataFrame, batch: int, out: str, days: int) -> None:
     # Silent when more than the limit has passed: until the next sign of life, or until now.
     silent = signs.where(F.coalesce("resumed_at", F.lit(clock)) > F.col("alert_at"))
     told = F.lit(False) if before is None else F.col("alert_at") < F.lit(before)
-    _write_batch(silent.where(F.col("resumed_at").isNotNull() | ~told), f"{out}/events", batch)
+    write_batch(silent.where(F.col("resumed_at").isNotNull() | ~told), f"{out}/events", batch)
     last = signs.where("resumed_at is null").select("station_id", "last_landing")
     none = spark.range(1).select(F.lit(None).cast("long").alias("station_id"), F.lit(None).cast("timestamp").alias("last_landing"))
-    _write_batch(last.unionByName(none).withColumn("clock", F.lit(clock)), f"{out}/state", batch)
+    write_batch(last.unionByName(none).withColumn("clock", F.lit(clock)), f"{out}/state", batch)
 
 
 def stream_silence_alerts(
@@ -73,5 +60,5 @@ def stream_silence_alerts(
 
 def read_silences(spark: SparkSession, out: str) -> DataFrame:
     """One row per silence so far; ``resumed_at`` is null while it lasts."""
-    events = _read(spark, EVENTS, f"{out}/events")
+    events = read_batches(spark, EVENTS, f"{out}/events")
     return events.groupBy("station_id", "last_landing", "alert_at").agg(F.max("resumed_at").alias("resumed_at"))
