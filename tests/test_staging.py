@@ -3,8 +3,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.landing_rows import frames
+from wxfact import jobs
 from wxfact.operators import staging
 from wxfact.operators.quality import solar_document_findings
+from wxfact.sources.landing import load_landing
 
 
 def june1(hour):
@@ -80,3 +82,21 @@ def test_one_odd_part_does_not_void_a_solar_document(spark):
     assert [(r.doc_id, r.latitude, r.longitude, r.ghi_wm2) for r in staging.stage_solar(docs).collect()] == [(1, 2.0, 1.0, 5.0)]
     found = {(r.doc_id, r.check) for r in solar_document_findings(docs).where("check <> 'missing_parameter'").collect()}
     assert found == {(2, "not_json"), (3, "not_json"), (4, "no_coordinates")}
+
+
+def test_staged_rows_are_spread_over_tasks(spark, tmp_path):
+    """Rows that one task reads don't stay with one task, which would have to sort them all."""
+    stations, files, rows, docs = frames(spark)
+    tables = {"stations": stations, "solar_points": stations, "obs_files": files, "obs_rows": rows, "solar_docs": docs}
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    landing = load_landing(spark, str(tmp_path))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        staged = jobs.staged_for_analysis(landing, with_landing=True)
+    finally:
+        spark.conf.set(merging, before)
+    places = {tuple(r) for r in staged.select("file_id", F.spark_partition_id()).collect()}
+    assert len(places) == len({file for file, _ in places}) and len({place for _, place in places}) > 1
