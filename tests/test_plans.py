@@ -30,6 +30,20 @@ def test_clean_csv_round_trip(spark, root, tmp_path):
     assert same_bag(back_solar, jobs.stage_solar(spark, root))
 
 
+def test_listing_many_clean_csv_folders_takes_few_tasks(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").alias("file_id"), F.lit(None).cast("timestamp").alias("timestamp_utc"))
+    for feed in ("observations", "solar"):
+        export.write_per_source(rows, "file_id", f"{tmp_path}/{feed}")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        export.read_clean_csv(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) < 100
+
+
 def test_report_export(spark, root, tmp_path):
     out = str(tmp_path / "reports")
     counts = {r.report: r.row_count for r in jobs.export_report_csv(spark, root, out).collect()}
