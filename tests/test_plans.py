@@ -44,6 +44,15 @@ def test_listing_many_clean_csv_folders_takes_few_tasks(spark, tmp_path):
     assert stages and max(s.numTasks for s in stages) < 100
 
 
+def test_reload_lists_clean_csv_once(spark, root, tmp_path, monkeypatch):
+    read, folders = export.read_clean_csv, []
+    monkeypatch.setattr(export, "read_clean_csv", lambda s, out, **options: folders.append(out) or read(s, out, **options))
+    out = str(tmp_path / "clean")
+    assert same_bag(jobs.reload_clean_csv(spark, root, out), jobs.stage_observations(spark, root))
+    assert same_bag(spark.read.parquet(f"{out}/staged_solar"), jobs.stage_solar(spark, root))
+    assert folders == [out]
+
+
 def test_report_export(spark, root, tmp_path):
     out = str(tmp_path / "reports")
     counts = {r.report: r.row_count for r in jobs.export_report_csv(spark, root, out).collect()}
