@@ -93,6 +93,21 @@ def test_register_mismatches_and_dst(spark):
     assert got == {(1, dt.date(2024, 3, 10), 2), (1, dt.date(2024, 11, 3), 1)}
 
 
+def test_zone_rules_are_asked_once_for_each_time(spark):
+    lines = spark.range(3000).select(
+        (F.col("id") % 3).alias("station_id"),
+        F.when(F.col("id") % 5 == 0, "2024-11-03T01:30").otherwise("2024-03-10 02:00").alias("date_time_lst"),
+        F.lit("America/Toronto").alias("tz_name"),
+    )
+    found = quality.dst_null_times(lines)
+    assert {tuple(r) for r in found.collect()} == {
+        (s, day, n) for s in range(3) for day, n in ((dt.date(2024, 11, 3), 200), (dt.date(2024, 3, 10), 800))
+    }
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    rules = [line for line in plan.splitlines() if "convert_timezone" in line]
+    assert len(rules) == 1 and "Aggregate [" in plan[plan.index("convert_timezone") :]
+
+
 def test_late_landings(spark):
     files = spark.createDataFrame(
         [(1, 1, dt.date(2024, 6, 30), dt.datetime(2024, 7, 7, 23, 59, 59, 999999)),

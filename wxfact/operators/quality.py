@@ -247,12 +247,14 @@ def check_hourly_continuity(staged: DataFrame) -> DataFrame:
 def dst_null_times(lines: DataFrame) -> DataFrame:
     """Readable local times that fall in a clock-change gap or overlap, per station and local date.
 
-    ``lines`` are raw observation lines with the station's ``tz_name``.
+    ``lines`` are raw observation lines with the station's ``tz_name``. Asking a zone's
+    rules takes far longer than reading a line, so they are asked once for each
+    zone and time: those are bounded by the calendar, however many lines repeat them.
     """
-    wall = parse_wall_clock("date_time_lst")
-    hit = lines.select("station_id", wall.alias("wall"), "tz_name").where(
-        zone_rule_null(F.col("wall"), F.col("tz_name"))
-    )
+    clocks = lines.select("tz_name", "date_time_lst").distinct().withColumn("wall", parse_wall_clock("date_time_lst"))
+    # A filter on the join's own columns would be applied to every line as well; on an aggregate it stays here.
+    changed = clocks.groupBy("tz_name", "date_time_lst").agg(F.min("wall").alias("wall")).where(zone_rule_null("wall", "tz_name"))
+    hit = lines.select("station_id", "tz_name", "date_time_lst").join(changed, ["tz_name", "date_time_lst"])
     return hit.groupBy(
         F.col("station_id").cast("long").alias("station_id"),
         F.to_date("wall").alias("local_date"),
